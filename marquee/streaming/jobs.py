@@ -37,11 +37,17 @@ from marquee.sources.tables import write_table
 FILES_PER_TRIGGER = 8
 
 
-def _is_directory(spark: SparkSession, path: str) -> bool:
+def _status(spark: SparkSession, path: str):
+    """Hadoop file status of ``path``, or None when it does not exist."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getFileStatus(p).isDirectory()
+    return fs.getFileStatus(p) if fs.exists(p) else None
+
+
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    status = _status(spark, path)
+    return status is not None and status.isDirectory()
 
 
 def read_stream(spark: SparkSession, path: str, schema, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
@@ -193,10 +199,9 @@ def stream_current_movies(spark: SparkSession, root: str) -> DataFrame:
     table, pointer = f"{work}/current", f"{work}/current_pointer"
 
     def latest_version():
-        try:
-            return spark.read.parquet(pointer).first()["version"]
-        except Exception:
+        if _status(spark, pointer) is None:
             return None
+        return spark.read.parquet(pointer).first()["version"]
 
     def each(batch: DataFrame, batch_id: int) -> None:
         prev = latest_version()
