@@ -14,18 +14,24 @@ is a record left open by a file cut short (``unterminated``). An empty field is
 
 from __future__ import annotations
 
+import sys
+
 import csv
 import io
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.plans.movies import BRONZE_CREDITS_SCHEMA, BRONZE_MOVIES_SCHEMA
 from marquee.sources.tables import write_table
 
+# Python workers may not have this package installed: ship the functions they run by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 BOM = "\ufeff"
 MAX_FIELD = 2**31 - 1
 
