@@ -62,22 +62,27 @@ def split_file(body: str) -> tuple[list[str] | None, list[tuple[int, str, list[s
     csv.field_size_limit(MAX_FIELD)
     if body.startswith(BOM):
         body = body[1:]
-    reader = csv.reader(io.StringIO(body, newline=""), strict=False)
+    reader = csv.reader(io.StringIO(body, newline=""))
     header = None
     records = []
     number = 0
-    try:
-        for rec in reader:
-            if not rec:
-                continue
-            if header is None:
-                header = rec
-                continue
-            number += 1
-            records.append((number, "ok" if len(rec) == len(header) else "field_count", rec))
-    except csv.Error:
+    for rec in reader:
+        if not rec:
+            continue
+        if header is None:
+            header = rec
+            continue
         number += 1
-        records.append((number, "unterminated", None))
+        records.append((number, "ok" if len(rec) == len(header) else "field_count", rec))
+    # Quotes come in pairs in well-formed CSV (a doubled quote is two), so an odd count
+    # means the file was cut inside a quoted field: its last record is left open.
+    if body.count('"') % 2 == 1:
+        if records:
+            records[-1] = (records[-1][0], "unterminated", None)
+        elif header is not None:
+            records.append((1, "unterminated", None))
+        else:
+            header = None
     return header, records
 
 
