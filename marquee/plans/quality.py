@@ -90,3 +90,40 @@ def credit_id_collisions(spark: SparkSession, root: str) -> DataFrame:
         F.count_distinct(F.struct("movie_id", "id", "role")).alias("combinations"), F.count(F.lit(1)).alias("elements")
     )
     return g.filter(F.col("combinations") > 1)
+
+
+# Reference SQL (DuckDB, bronze tables registered as views under their names).
+ORPHAN_CREDITS_SQL = """
+select movie_id, count(*) as deliveries, max(event_time) as last_event_time
+from bronze_credits
+where movie_id not in (select id from bronze_movies)
+group by movie_id
+"""
+
+MOVIES_WITHOUT_CREDITS_SQL = """
+select id as movie_id, count(*) as deliveries, max(event_time) as last_event_time
+from bronze_movies
+where id not in (select movie_id from bronze_credits)
+group by id
+"""
+
+DUPLICATE_DELIVERIES_SQL = """
+select 'credits' as table_name, movie_id, sum(n)::bigint as rows, count(*) as distinct_rows,
+       (sum(n) - count(*))::bigint as repeats
+from (select movie_id, count(*) as n from bronze_credits group by movie_id, title, "cast", crew, event_time)
+group by movie_id having sum(n) > count(*)
+union all
+select 'movies', id, sum(n)::bigint, count(*), (sum(n) - count(*))::bigint
+from (select id, count(*) as n from bronze_movies
+      group by id, title, budget, homepage, original_language, original_title, overview, popularity,
+               release_date, revenue, runtime, status, tagline, vote_average, vote_count, genres,
+               keywords, production_companies, production_countries, spoken_languages, event_time)
+group by id having sum(n) > count(*)
+"""
+
+TITLE_MISMATCHES_SQL = """
+select distinct c.movie_id, c.title as credits_title, m.title as movies_title
+from bronze_credits c join bronze_movies m on c.movie_id = m.id
+where c.title is not null and m.title is not null
+  and lower(trim(c.title)) <> lower(trim(m.title))
+"""

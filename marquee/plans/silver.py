@@ -225,3 +225,27 @@ def numeric_ranges(df: DataFrame, ranges: dict[str, tuple[float | None, float |
 def silver_movies_numeric_ranges(spark: SparkSession, bronze_root: str) -> DataFrame:
     """Range check of the typed numeric movie fields."""
     return numeric_ranges(build(spark, bronze_root, "movies"), NUMERIC_RANGES)
+
+
+# Reference SQL (DuckDB, bronze tables registered as views under their names) stating
+# what silver_movies returns; tests compare the Spark job with it.
+SILVER_MOVIES_SQL = """
+select cast(id as varchar) as movie_id, title, cast(budget as double) as budget, homepage,
+       original_language, original_title, overview, cast(popularity as float) as popularity,
+       case when regexp_full_match(release_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+            then cast(try_strptime(release_date, '%Y-%m-%d') as date) end as release_date,
+       cast(revenue as double) as revenue,
+       case when runtime > -2147483649 and runtime < 2147483648 and not isnan(runtime)
+            then cast(trunc(runtime) as integer) end as runtime,
+       status, tagline, cast(vote_average as float) as vote_average,
+       case when vote_count between -2147483648 and 2147483647 then cast(vote_count as integer) end as vote_count
+from bronze_movies
+"""
+
+INVALID_RELEASE_DATES_SQL = """
+select id, event_time, release_date
+from bronze_movies
+where release_date is not null
+  and (not regexp_full_match(release_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+       or try_strptime(release_date, '%Y-%m-%d') is null)
+"""
