@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.text import name_key, title_key, tokens
 from marquee.operators.ranking import rank_within, top_k
+from marquee.operators.sequence import previous_in_group
 from marquee.plans.current import (
     current_cast,
     current_crew,
@@ -316,18 +317,19 @@ def weighted_rating_chart(spark: SparkSession, root: str) -> DataFrame:
 
 
 def actor_running_credit_count(spark: SparkSession, root: str) -> DataFrame:
+    """Each actor's titles in release order with a running count and the gap to the
+    previous title; sequenced by release-date ranges so a prolific person is spread out."""
     pairs = _titles_per_person(current_cast(spark, root))
     m = current_movies_typed(spark, root).filter(F.col("release_date").isNotNull()).select("movie_id", "release_date")
-    j = pairs.join(m, "movie_id")
-    w = Window.partitionBy("person_id").orderBy("release_date", "movie_id")
-    prev_date = F.lag("release_date").over(w)
-    return j.select(
+    j = pairs.join(m, "movie_id").withColumn("_day", F.unix_date("release_date"))
+    seq = previous_in_group(j, ["person_id"], "_day", ["movie_id", "release_date"], tiebreak=["movie_id"])
+    return seq.select(
         "person_id",
         "movie_id",
         "release_date",
-        F.row_number().over(w).cast("int").alias("credit_number"),
-        F.lag("movie_id").over(w).alias("previous_movie_id"),
-        F.datediff("release_date", prev_date).cast("int").alias("days_since_previous"),
+        F.col("position").alias("credit_number"),
+        F.col("prev_movie_id").alias("previous_movie_id"),
+        F.datediff("release_date", "prev_release_date").cast("int").alias("days_since_previous"),
     )
 
 

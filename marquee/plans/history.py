@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators.normalize import normalize
+from marquee.operators.sequence import previous_in_group
 from marquee.plans.movies import MOVIES
 from marquee.session import run_dir
 from marquee.sources import bronze
@@ -15,26 +16,29 @@ SCD_TRACKED = ["title", "status", "budget", "revenue", "vote_count", "vote_avera
 CHANGE_TRACKED = ["title", "budget", "revenue", "popularity", "vote_count", "vote_average", "status", "tagline", "release_date", "runtime"]
 
 
-def _ordered(df: DataFrame) -> Window:
-    return Window.partitionBy("id").orderBy("event_time")
+def _sequenced(deliveries: DataFrame, tracked: list[str]) -> DataFrame:
+    """Distinct deliveries with their position per id and the previous delivery's tracked
+    values (``prev_<c>``), in event-time order. Sequencing runs per event-time range, so a
+    title re-sent in every batch is spread over many tasks."""
+    d = deliveries.select("id", "event_time", *tracked).distinct().withColumn("_t", F.unix_micros("event_time"))
+    return previous_in_group(d, ["id"], "_t", list(tracked))
 
 
 def versions(deliveries: DataFrame, tracked: list[str]) -> DataFrame:
     """SCD type 2 versions from movie deliveries: a delivery opens a version when a tracked
     attribute differs from the previous delivery of the same id (NULL equals NULL)."""
-    d = deliveries.select("id", "event_time", *tracked).distinct()
-    w = _ordered(d)
+    seq = _sequenced(deliveries, tracked)
     same = F.lit(True)
     for c in tracked:
-        same = same & F.col(c).eqNullSafe(F.lag(c).over(w))
-    flagged = d.withColumn("_first", F.row_number().over(w) == 1).withColumn("_same", same)
-    starts = flagged.filter(F.col("_first") | ~F.coalesce(F.col("_same"), F.lit(False)))
-    nxt = Window.partitionBy("id").orderBy("event_time")
-    return starts.select(
+        same = same & F.col(c).eqNullSafe(F.col(f"prev_{c}"))
+    starts = seq.filter((F.col("position") == 1) | ~same).select("id", "event_time", "_t", *tracked)
+    # The next version's start is the previous one in reverse time order.
+    nxt = previous_in_group(starts.withColumn("_r", -F.col("_t")), ["id"], "_r", ["event_time"], prefix="next_")
+    return nxt.select(
         F.col("id").alias("movie_id"),
         *tracked,
         F.col("event_time").alias("valid_from"),
-        F.lead("event_time").over(nxt).alias("valid_to"),
+        F.col("next_event_time").alias("valid_to"),
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 
@@ -46,27 +50,19 @@ def movie_history_scd2(spark: SparkSession, root: str) -> DataFrame:
 
 def change_log(deliveries: DataFrame, tracked: list[str]) -> DataFrame:
     """One row per tracked field that differs between consecutive deliveries of an id."""
-    d = deliveries.select("id", "event_time", *tracked).distinct()
-    w = _ordered(d)
-    pairs = d.select(
-        "id",
-        "event_time",
-        F.row_number().over(w).alias("_n"),
-        *[F.lag(c).over(w).cast("string").alias(f"_old_{c}") for c in tracked],
-        *[F.col(c).cast("string").alias(f"_new_{c}") for c in tracked],
-    ).filter(F.col("_n") > 1)
+    seq = _sequenced(deliveries, tracked).filter(F.col("position") > 1)
     entries = F.array(
         *[
             F.struct(
                 F.lit(c).alias("field_name"),
-                F.col(f"_old_{c}").alias("old_value"),
-                F.col(f"_new_{c}").alias("new_value"),
-                F.col(f"_old_{c}").eqNullSafe(F.col(f"_new_{c}")).alias("_same"),
+                F.col(f"prev_{c}").cast("string").alias("old_value"),
+                F.col(c).cast("string").alias("new_value"),
+                F.col(f"prev_{c}").eqNullSafe(F.col(c)).alias("_same"),
             )
             for c in tracked
         ]
     )
-    out = pairs.select(F.col("id").alias("movie_id"), "event_time", F.inline(entries))
+    out = seq.select(F.col("id").alias("movie_id"), "event_time", F.inline(entries))
     return out.filter(~F.col("_same")).drop("_same")
 
 

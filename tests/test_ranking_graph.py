@@ -102,3 +102,20 @@ def test_co_occurrence_matches_pairs(spark):
     got = {(r["a"], r["b"]): r["movies"] for r in co_occurrence(t.withColumnRenamed("person", "a"), t.withColumnRenamed("person", "b"), "a", "b", 2, True).collect()}
     expected = {(a, b): c for a in adj for b, c in adj[a].items() if a < b and c >= 2}
     assert got == expected
+
+
+def test_previous_in_group_matches_sorted_python(spark):
+    from marquee.operators.sequence import previous_in_group
+
+    rnd = random.Random(5)
+    # Made-up rows: one group holds most of them, keys repeat, ties broken by id.
+    rows = [(g, rnd.randint(0, 50), i) for i, g in enumerate(["hot"] * 400 + ["a"] * 30 + ["b"])]
+    df = spark.createDataFrame(rows, "g string, t long, id long")
+    got = {r["id"]: (r["position"], r["prev_id"]) for r in previous_in_group(df, ["g"], "t", ["id"], tiebreak=["id"], buckets=8).collect()}
+    by_group = defaultdict(list)
+    for g, t, i in rows:
+        by_group[g].append((t, i))
+    for g, items in by_group.items():
+        items.sort()
+        for pos, (t, i) in enumerate(items, start=1):
+            assert got[i] == (pos, items[pos - 2][1] if pos > 1 else None)
