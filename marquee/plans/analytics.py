@@ -20,6 +20,7 @@ from marquee.plans.current import (
     id_to_int,
     latest_credit_rows,
     latest_movie_rows,
+    latest_scalar_rows,
     list_elements,
     stored_current,
     typed_current,
@@ -181,7 +182,7 @@ def actor_career_span(spark: SparkSession, root: str) -> DataFrame:
 
 
 def current_movies_typed(spark: SparkSession, root: str) -> DataFrame:
-    return typed_current(latest_movie_rows(spark, root))
+    return typed_current(latest_scalar_rows(spark, root))
 
 
 def director_track_record(spark: SparkSession, root: str) -> DataFrame:

@@ -60,9 +60,16 @@ def typed_with_lists(rows: DataFrame) -> DataFrame:
     return rows.select(*cols, "overview", "homepage", *lists)
 
 
+def latest_scalar_rows(spark: SparkSession, bronze_root: str) -> DataFrame:
+    """The latest movie delivery per id, only the scalar columns the typed view needs, so
+    the long JSON cells are neither read nor carried through the aggregate."""
+    cols = [s for s, _, _ in CURRENT_MOVIE_CONVERSIONS]
+    return latest_per_key(bronze.movies(spark, bronze_root).select(*cols), "id")
+
+
 def current_movies(spark: SparkSession, bronze_root: str) -> DataFrame:
     """One row per title from its latest delivery, typed as silver movies with a bigint id."""
-    return typed_current(latest_movie_rows(spark, bronze_root))
+    return typed_current(latest_scalar_rows(spark, bronze_root))
 
 
 def current_cast(spark: SparkSession, bronze_root: str) -> DataFrame:
