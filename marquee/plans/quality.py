@@ -92,7 +92,7 @@ def credit_id_collisions(spark: SparkSession, root: str) -> DataFrame:
     return g.filter(F.col("combinations") > 1)
 
 
-# Reference SQL (DuckDB, bronze tables registered as views under their names).
+# Expected-result SQL (DuckDB, bronze tables registered as views under their names).
 ORPHAN_CREDITS_SQL = """
 select movie_id, count(*) as deliveries, max(event_time) as last_event_time
 from bronze_credits

@@ -227,7 +227,7 @@ def silver_movies_numeric_ranges(spark: SparkSession, bronze_root: str) -> DataF
     return numeric_ranges(build(spark, bronze_root, "movies"), NUMERIC_RANGES)
 
 
-# Reference SQL (DuckDB, bronze tables registered as views under their names) stating
+# Expected-result SQL (DuckDB, bronze tables registered as views under their names) stating
 # what silver_movies returns; tests compare the Spark job with it.
 SILVER_MOVIES_SQL = """
 select cast(id as varchar) as movie_id, title, cast(budget as double) as budget, homepage,

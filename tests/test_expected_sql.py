@@ -1,4 +1,4 @@
-"""Spark jobs against reference SQL run by DuckDB over the same Parquet tables."""
+"""Spark jobs against expected-result SQL run by DuckDB over the same Parquet tables."""
 
 import datetime as dt
 import math
@@ -46,7 +46,7 @@ def _duck(small, sql):
     ],
 )
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_job_equals_reference_sql(spark, data_dir, job, sql, folder):
+def test_job_equals_expected_sql(spark, data_dir, job, sql, folder):
     root = os.path.join(data_dir, folder)
     got = _bag(job(spark, root).collect())
     expected = _bag(_duck(root, sql))

@@ -14,7 +14,7 @@ from marquee.sources.tables import same_columns
 
 
 def py_elements(cell, fields, types):
-    """Contract rules in Python: arrays give object elements, a bare object is one element,
+    """Silver element rules in Python: arrays give object elements, a bare object is one element,
     a null element is one all-NULL element; bad cells give nothing."""
     if cell is None:
         return []
