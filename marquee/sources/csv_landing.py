@@ -121,8 +121,6 @@ def bind(records: DataFrame, schema: T.StructType, stamp: str = "event_time") ->
         text = F.when(pos > 0, F.nullif(F.element_at(F.col("fields"), pos.cast("int")), F.lit("")))
         if isinstance(f.dataType, T.StringType):
             cols.append(text.alias(f.name))
-        elif isinstance(f.dataType, (T.LongType, T.IntegerType)):
-            cols.append(text.try_cast(f.dataType).alias(f.name))
         else:
             cols.append(text.try_cast(f.dataType).alias(f.name))
     return ok.select(*cols)
