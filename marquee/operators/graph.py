@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.session import run_dir
+from marquee.session import delete_dir, made_dirs, run_dir
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
@@ -27,26 +27,61 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def discard(df: DataFrame) -> None:
+    """Delete a table made by ``materialize`` that no later step reads."""
+    files = df.inputFiles()
+    if files:
+        root = files[0].rsplit("/", 1)[0]
+        label = root.rsplit("/", 1)[1]
+        for path in [p for p in made_dirs() if p.endswith("/" + label)]:
+            delete_dir(df.sparkSession, path)
+
+
+def link_components(links: DataFrame) -> DataFrame:
+    """(node, component): the smallest node reachable from each node over ``links`` (a, b).
+
+    Alternates two steps until nothing changes: every node hands the smallest node of its
+    neighbourhood first to its larger neighbours, then to its smaller ones. The links shrink
+    to one star per component in a number of rounds that grows with the logarithm of the
+    component's size, also for long chains. Nodes without links to others are left out.
+    """
+    def hand_over(pairs: DataFrame) -> DataFrame:
+        """Each (u, v) with the smallest node m near u."""
+        least = pairs.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        return pairs.join(least, "u")
+
+    links = links.filter("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
+    links, before = materialize(links, "links"), None
+    while True:
+        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        large = hand_over(both).filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        near = hand_over(large)
+        small = near.filter("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(near.select("u", F.col("m").alias("v")))
+        new = materialize(small.distinct(), "links")
+        now = tuple(new.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
+        discard(links)
+        links = new
+        if now == before:
+            break
+        before = now
+    roots = links.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
+    return links.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(roots)
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
     """(person, component) where component is the smallest person id in the component.
 
     ``edges`` holds distinct (person, item) rows; two people are linked when they share an
-    item. Labels spread by taking minima through the items until nothing changes.
+    item. Each person is linked to the smallest person of each item, which connects the
+    same people with one link per row.
     """
-    labels = edges.select("person").distinct().withColumn("label", F.col("person"))
-    labels = materialize(labels, "cc")
-    for i in range(1, max_rounds + 1):
-        item_label = edges.join(labels, "person").groupBy("item").agg(F.min("label").alias("label"))
-        reached = edges.join(item_label, "item").groupBy("person").agg(F.min("label").alias("reached"))
-        new = labels.join(reached, "person", "left").select(
-            "person", F.least("label", F.coalesce("reached", "label")).alias("label"), (F.col("reached") < F.col("label")).alias("_moved")
-        )
-        new = materialize(new, "cc")
-        moved = new.filter("_moved").limit(1).count()
-        labels = new.drop("_moved")
-        if moved == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+    edges = materialize(edges, "edges")
+    first = edges.groupBy("item").agg(F.min("person").alias("a"))
+    found = link_components(edges.join(first, "item").select("a", F.col("person").alias("b")))
+    return (
+        edges.select("person").distinct().join(found.withColumnRenamed("node", "person"), "person", "left")
+        .select("person", F.coalesce("component", "person").alias("component"))
+    )
 
 
 def hops_from(edges: DataFrame, source, max_rounds: int = 1000) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import contextlib
 import tempfile
 import uuid
 
@@ -29,6 +31,35 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def delete_dir(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this process made with ``run_dir``; any other path is refused."""
+    _made.remove(path)
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
+def _delete_all() -> None:
+    """At the end of the process, remove its intermediate tables that are still there."""
+    spark = SparkSession.getActiveSession()
+    for path in list(_made) if spark else []:
+        with contextlib.suppress(Exception):
+            delete_dir(spark, path)
+
+
+def made_dirs() -> list[str]:
+    """Folders made by ``run_dir`` and not deleted yet."""
+    return list(_made)
+
+
+_made: list[str] = []
+atexit.register(_delete_all)
+
+
 def run_dir(spark: SparkSession, label: str) -> str:
-    """A new folder name under the shared folder, unique to one run of one job."""
-    return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    """A new folder name under the shared folder, unique to one run of one job.
+
+    It lasts until ``delete_dir`` or the end of the process.
+    """
+    path = f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    _made.append(path)
+    return path
