@@ -40,9 +40,9 @@ def delete_dir(spark: SparkSession, path: str) -> None:
 
 def _delete_all() -> None:
     """At the end of the process, remove its intermediate tables that are still there."""
-    spark = SparkSession.getActiveSession()
-    for path in list(_made) if spark else []:
-        with contextlib.suppress(Exception):
+    with contextlib.suppress(Exception):  # the session may have ended before
+        spark = SparkSession.getActiveSession()
+        for path in list(_made) if spark else []:
             delete_dir(spark, path)
 
 
@@ -52,7 +52,6 @@ def made_dirs() -> list[str]:
 
 
 _made: list[str] = []
-atexit.register(_delete_all)
 
 
 def run_dir(spark: SparkSession, label: str) -> str:
@@ -61,5 +60,7 @@ def run_dir(spark: SparkSession, label: str) -> str:
     It lasts until ``delete_dir`` or the end of the process.
     """
     path = f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    if not _made:
+        atexit.register(_delete_all)  # registered after Spark's own handler, so it runs before it
     _made.append(path)
     return path
