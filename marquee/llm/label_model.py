@@ -3,7 +3,7 @@
 Each voter votes 0, 1 or abstains (-1). Expectation-maximisation estimates, for each voter and
 class, how often it casts each vote; no labels are used. The share of class 1 is given.
 Each vote is trusted beforehand (TRUST), so a voter that rarely overlaps with others counts
-by that trust, and its overlaps raise or lower it. Voters that agree beyond what the class explains repeat each other, so the model also
+by that trust, and its overlaps raise or lower it. Abstaining says nothing. Voters that agree beyond what the class explains repeat each other, so the model also
 estimates their correlation within the classes and lowers their weight by it.
 """
 
@@ -31,11 +31,11 @@ class LabelModel:
         return 1 / (1 + np.exp(-np.clip(score, -500, 500)))
 
 
-def fit(votes: np.ndarray, counts: np.ndarray, prior: float, rounds: int = 200) -> LabelModel:
+def fit(votes: np.ndarray, counts: np.ndarray, prior: float, trust: float | np.ndarray = TRUST, rounds: int = 200) -> LabelModel:
     """Fit to distinct rows of ``votes`` that occur ``counts`` times.
 
     ``prior`` is the share of class 1. The first guess of the classes is the majority of
-    votes cast. Without rows the model knows only the prior.
+    votes cast. ``trust`` may differ by voter. Without rows the model knows only the prior.
     """
     n_voters = votes.shape[1]
     cast, ones = (votes >= 0).sum(axis=1), (votes == 1).sum(axis=1)
@@ -48,14 +48,13 @@ def fit(votes: np.ndarray, counts: np.ndarray, prior: float, rounds: int = 200)
         told = np.stack([np.einsum("r,rjv->jv", w, onehot[:, :, 1:]) for w in of])
         for v in (0, 1):
             n = told[:, :, v].sum(axis=0)
-            told[v, :, v] = (told[v, :, v] + STRENGTH * TRUST * n) / (1 + STRENGTH)
+            told[v, :, v] = (told[v, :, v] + STRENGTH * trust * n) / (1 + STRENGTH)
             told[1 - v, :, v] = n - told[v, :, v]
-        silent = np.maximum(total[:, None] - told.sum(axis=2), 0)
-        share = np.concatenate([silent[:, :, None], told], axis=2) + 0.5
-        share /= share.sum(axis=2, keepdims=True)
+        share = (told + 0.5) / (total[:, None, None] + 1)
         same = sum(_correlation(onehot[:, :, 2] - onehot[:, :, 1], w) for w in of) / 2
-        weight = 1 / (1 + np.clip(same, 0, 1).sum(axis=1))
-        model = LabelModel(prior, np.log(share[1] / share[0]), weight)
+        weight = 1 / (1 + (np.clip(same, 0, 1) ** 2).sum(axis=1))
+        odds = np.log(share[1] / share[0])
+        model = LabelModel(prior, np.concatenate([np.zeros((n_voters, 1)), odds], axis=1), weight)
         new = model.posterior(votes)
         if np.abs(new - p).max() < 1e-6:
             break
