@@ -39,10 +39,9 @@ def fingerprints(docs: DataFrame) -> DataFrame:
 
     ``line`` counts from 0 and names the first line of the pair.
     """
-    hashed = docs.select("doc_id", F.transform(lines(F.col("text")), lambda x: F.xxhash64(F.rtrim(x, F.lit(" \t\n\r\f\x0b")))).alias("h"))
-    pairs = hashed.filter(F.size("h") > 1).select(
-        "doc_id", "h", F.transform(F.sequence(F.lit(1), F.size("h") - 1), lambda i: F.xxhash64(F.get("h", i - 1), F.get("h", i))).alias("g")
-    )
+    each = F.transform(lines(F.col("text")), lambda x: F.xxhash64(F.rtrim(x, F.lit(" \t\n\r\f\x0b"))))
+    hashed = computed(docs.select("doc_id", "text"), "h", each).drop("text").filter(F.size("h") > 1)
+    pairs = computed(hashed, "g", F.transform(F.sequence(F.lit(1), F.size("h") - 1), lambda i: F.xxhash64(F.get("h", i - 1), F.get("h", i))))
 
     def at(i: Column) -> Column:
         return F.get("g", i)
@@ -84,6 +83,15 @@ def repeats(docs: DataFrame) -> DataFrame:
     return later.select("doc_id", (F.col("line") - both("b1", "b2")).alias("first"), (F.col("line") + 1 + both("a1", "a2")).alias("last"))
 
 
+def computed(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is worked out once per row, also where later steps use it often.
+
+    The optimizer copies the expression of a plain column into each place that uses it, even
+    into functions that run per array element. It doesn't do so with a generated column.
+    """
+    return df.select("*", F.explode(F.array(value)).alias(name))
+
+
 def deduplicate(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """All columns of ``docs``, with repeated passages deleted from ``text``, and n_deleted_words.
 
@@ -97,24 +105,24 @@ def deduplicate(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
     # Matched line numbers in order; a run starts where the number before is missing.
     numbers = F.array_sort(F.array_distinct(F.flatten(F.transform("_spans", lambda s: F.sequence(s["first"], s["last"])))))
-    marked = marked.withColumn("_n", numbers).withColumn("_lines", F.when(F.col("_n").isNotNull(), lines(F.col("text"))))
+    marked = computed(marked, "_n", numbers)
+    marked = computed(marked, "_lines", F.when(F.col("_n").isNotNull(), lines(F.col("text"))))
     starts = F.filter("_n", lambda x, i: F.coalesce(F.get("_n", i - 1) != x - 1, F.lit(True)))
     ends = F.filter("_n", lambda x, i: F.coalesce(F.get("_n", i + 1) != x + 1, F.lit(True)))
     runs = F.transform(
         F.arrays_zip(starts.alias("s"), ends.alias("e")),
         lambda r: F.struct(r["s"].alias("s"), r["e"].alias("e"), _words(_joined(r["s"], r["e"] + 1)).alias("words")),
     )
-    marked = marked.withColumn("_runs", F.filter(runs, lambda r: r["words"] >= min_words))
+    marked = computed(computed(marked, "_all", runs), "_runs", F.filter("_all", lambda r: r["words"] >= min_words))
     kept = F.transform(
         F.sequence(F.lit(0), F.size("_runs")),
         lambda i: _joined(F.coalesce(F.get("_runs", i - 1)["e"] + 1, F.lit(0)), F.coalesce(F.get("_runs", i)["s"], F.size("_lines"))),
     )
     deleted = F.aggregate("_runs", F.lit(0), lambda total, r: total + r["words"])
     changed = F.size("_runs") > 0
-    return marked.select(
-        *[F.when(changed, F.array_join(kept, "")).otherwise(F.col("text")).alias("text") if c == "text" else F.col(c) for c in docs.columns],
-        F.when(changed, deleted).otherwise(0).cast("long").alias("n_deleted_words"),
-    )
+    left = F.struct(F.when(changed, F.array_join(kept, "")).otherwise(F.col("text")).alias("text"), F.when(changed, deleted).otherwise(0).cast("long").alias("n"))
+    marked = computed(marked, "_left", left)
+    return marked.select(*[F.col("_left.text") if c == "text" else F.col(c) for c in docs.columns], F.col("_left.n").alias("n_deleted_words"))
 
 
 def _joined(start: Column, end: Column) -> Column:

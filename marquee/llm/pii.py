@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.llm.line_dedup import computed
 from marquee.operators.graph import materialize
 
 # Kinds in the order in which spans with one start are listed. A possessive quantifier (++)
@@ -77,13 +78,13 @@ def base_spans(docs: DataFrame) -> DataFrame:
     out = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     for kind, pattern in PATTERNS.items():
         there = F.col("text").contains(_NEEDS[kind]) if kind in _NEEDS else F.lit(True)
-        out = out.withColumn(f"_{kind}", F.when(there, F.regexp_extract_all("text", F.lit(pattern), F.lit(0))))
+        out = computed(out, f"_{kind}_text", F.when(there, F.regexp_extract_all("text", F.lit(pattern), F.lit(0))))
     for kind, pattern in PATTERNS.items():
-        some = F.size(f"_{kind}") > 0
-        out = out.withColumn(f"_{kind}", F.when(some, _placed(kind, F.col(f"_{kind}"), F.split("text", pattern, -1))))
+        values = F.col(f"_{kind}_text")
+        out = out.withColumn(f"_{kind}", F.when(F.size(values) > 0, _placed(kind, values, F.split("text", pattern, -1))))
     empty = F.array().cast("array<struct<start:int,kind:int,value:string>>")
     every = F.concat(*[F.coalesce(f"_{kind}", empty) for kind in PATTERNS])
-    return out.select("doc_id", "text", F.array_sort(every).alias("base"))
+    return computed(out, "base", F.array_sort(every)).select("doc_id", "text", "base")
 
 
 def disclosing_terms(found: DataFrame) -> DataFrame:
