@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.operators.graph import materialize
+
 # Path segments a template tells apart; deeper ones are one wildcard.
 DEPTH = 4
 # A position with more distinct segments than this share of its URLs is variable.
@@ -54,7 +56,7 @@ def templates(urls: DataFrame) -> DataFrame:
     ``urls`` has host, raw (path segments, see ``segments``) and blocked (1, 0 or null).
     """
     tree = urls.groupBy("host", "raw").agg(F.count("*").alias("n"), F.coalesce(F.sum("blocked"), F.lit(0)).alias("bad"))
-    tree = tree.withColumn("seg", F.col("raw"))
+    tree = materialize(tree.withColumn("seg", F.col("raw")), "tree")
     # From the root down: below one parent, segments that hardly repeat become a wildcard.
     for i in range(DEPTH):
         up, here = F.slice("seg", 1, i), F.get("seg", F.lit(i))
@@ -63,7 +65,8 @@ def templates(urls: DataFrame) -> DataFrame:
         variable = spread.filter((F.col("of") > 2) & (F.col("kinds") > VARIABLE_SHARE * F.col("of"))).select("host", "up", F.lit(True).alias("variable"))
         wild = F.concat("up", F.array(F.lit("*")), F.slice("seg", i + 2, DEPTH))
         joined = tree.withColumn("up", up).join(variable, ["host", "up"], "left")
-        tree = joined.select("host", "raw", "n", "bad", F.when(F.col("variable") & (F.size("seg") > i), wild).otherwise(F.col("seg")).alias("seg"))
+        general = F.when(F.col("variable") & (F.size("seg") > i), wild).otherwise(F.col("seg"))
+        tree = materialize(joined.select("host", "raw", "n", "bad", general.alias("seg")), "tree")
     # Branches of a host whose URLs go on in the same proportions, and are blocked alike, merge.
     first, rest = F.get("seg", F.lit(0)), F.slice("seg", 2, DEPTH)
     leaf = tree.groupBy("host", first.alias("branch"), rest.alias("rest")).agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
