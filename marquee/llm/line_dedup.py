@@ -72,9 +72,13 @@ def fingerprints(docs: DataFrame) -> DataFrame:
 def repeats(docs: DataFrame) -> DataFrame:
     """(doc_id, first, last): lines that match an earlier place, one row per match."""
     prints = materialize(fingerprints(docs), "fingerprints")
-    place = F.struct("doc_id", "line", "b2", "b1", "a1", "a2")
-    first = prints.groupBy("print").agg(F.min(place).alias("f"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    later = prints.join(first, "print").filter("doc_id > f.doc_id or line > f.line")
+    first = prints.groupBy("print").agg(F.min(F.struct("doc_id", "line")).alias("p"), F.count("*").alias("n"))
+    # Stored, so that a very common fingerprint can be spread over tasks in the joins.
+    first = materialize(first.filter("n > 1").select("print", "p"), "first")
+    met = materialize(prints.join(first, "print"), "met")
+    at_first = (F.col("doc_id") == F.col("p.doc_id")) & (F.col("line") == F.col("p.line"))
+    around = met.filter(at_first).groupBy("print").agg(F.min(F.struct("b2", "b1", "a1", "a2")).alias("f"))
+    later = met.filter(~at_first).join(around, "print")
 
     def both(near: str, far: str) -> Column:
         one, two = F.col(near) == F.col(f"f.{near}"), F.col(far) == F.col(f"f.{far}")

@@ -9,16 +9,17 @@ and table (i, j) uses key i of the first with key j of the second: T * T tables
 keys. A pair meets in some table when it shares a key in both collections, so documents
 whose keys in the first collection are all unique never enter the tables.
 
-Documents with equal sets are one from the start. In every table a pivot is compared with
-all documents not yet in its group, so a large group of copies costs one comparison per
-member and round. When pivots find nothing new, the few pairs left in a shared table are
-compared directly. Links count only after a comparison of the full sets.
+Documents with equal sets are one from the start. In every table a pivot gathers the
+documents similar to it, so a large group of copies costs one comparison per member and
+round. After a few rounds, the pairs that still share a table but no group are compared
+directly, so no pair that meets in a table is left out. Links count only after a comparison of the full sets.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +33,8 @@ KEYS, KEY_HASHES = 10, 3
 # Pairs whose minhashes agree in fewer places than this are not compared in full. Of 60, a
 # pair of similarity 0.85 has fewer with a probability below one in a million.
 LEAST_AGREEING = 36
+# Rounds in which pivots gather their groups before the remaining pairs are compared.
+PIVOT_ROUNDS = 3
 
 
 def shingle_set(hashes: np.ndarray, n: int = SHINGLE_WORDS) -> np.ndarray:
@@ -130,34 +133,38 @@ def groups(docs: DataFrame, percent: int = 80, doc_id: str = "doc_id", text: str
 
     bodies = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     full = wanted.select("doc_id", "least").join(bodies, "doc_id").select("doc_id", "least", "text")
-    full = materialize(full.mapInArrow(full_sets, "doc_id long, least array<long>, shingles array<long>"), "full")
-
-    label = sets.select("doc_id", F.col("doc_id").alias("component"))
-    links, turn = None, 0
-    while True:
-        # One pivot per table, another one each time, against all members outside its group.
+    full = full.mapInArrow(full_sets, "doc_id long, least array<long>, shingles array<long>")
+    # Dealt by document once, so that no round moves the sets again.
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    full = full.repartition(parts, "doc_id").persist(StorageLevel.DISK_ONLY)
+
+    alone = materialize(full.select("doc_id", F.col("doc_id").alias("component")), "labels")
+    label, links = alone, None
+    for turn in range(PIVOT_ROUNDS + 1):
         labelled = entries.join(label, "doc_id")
-        order = F.struct(F.xxhash64("doc_id", F.lit(turn)) if turn else F.lit(0), "doc_id", "component")
-        pivot = labelled.groupBy("table").agg(F.min(order).alias("p"), F.min("component").alias("lo"), F.max("component").alias("hi")).filter("lo < hi")
-        pairs = labelled.join(pivot, "table").filter("component <> p.component").select(F.col("p.doc_id").alias("a"), F.col("doc_id").alias("b"))
-        new = materialize(confirm(pairs.distinct(), full, percent), "links")
-        if new.isEmpty():
-            break
-        links = new if links is None else links.unionByName(new)
-        label = _relabel(sets, links)
-        turn += 1
-    # What is left in a table are documents that no pivot matched: compare them with each other.
-    rest = entries.join(label, "doc_id").join(pivot.select("table"), "table")
-    other = rest.select("table", F.col("doc_id").alias("b"), F.col("component").alias("other"))
-    pairs = rest.join(other, "table").filter("component < other").select(F.least("doc_id", "b").alias("a"), F.greatest("doc_id", "b").alias("b"))
-    last = materialize(confirm(pairs.distinct(), full, percent), "links")
-    if not last.isEmpty():
-        label = _relabel(sets, last if links is None else links.unionByName(last))
+        open_ = labelled.groupBy("table").agg(F.min(F.struct(F.xxhash64("doc_id", F.lit(turn)), "doc_id", "component")).alias("p"), F.min("component").alias("lo"), F.max("component").alias("hi"))
+        open_ = open_.filter("lo < hi").select("table", "p")
+        if turn < PIVOT_ROUNDS:
+            # A document that meets several pivots is compared with the first of them.
+            met = labelled.join(open_, "table").filter("component <> p.component")
+            pairs = met.groupBy(F.col("doc_id").alias("b")).agg(F.min("p").alias("p")).select(F.col("p.doc_id").alias("a"), "b")
+        else:
+            # Whatever still shares a table across groups is compared with each other.
+            rest = labelled.join(open_.select("table"), "table")
+            other = rest.select("table", F.col("doc_id").alias("b"), F.col("component").alias("other"))
+            met = rest.join(other, "table").filter("component < other")
+            pairs = met.select(F.col("doc_id").alias("a"), "b").distinct()
+        new = materialize(confirm(pairs, full, percent), "links")
+        if not new.isEmpty():
+            links = new if links is None else links.unionByName(new)
+            label = _relabel(alone, links)
+    full.unpersist()
     found = sets.select("doc_id", *same).join(label, "doc_id").drop("doc_id")
-    return signed.join(found, same, "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+    own = sets.select(*same, F.col("doc_id").alias("own"))
+    return signed.join(own, same, "left").join(found, same, "left").select("doc_id", "n_shingles", F.coalesce("component", "own", "doc_id").alias("component_id"))
 
 
-def _relabel(sets: DataFrame, links: DataFrame) -> DataFrame:
+def _relabel(alone: DataFrame, links: DataFrame) -> DataFrame:
     found = link_components(links).withColumnRenamed("node", "doc_id")
-    joined = sets.select("doc_id").join(found, "doc_id", "left")
+    joined = alone.select("doc_id").join(found, "doc_id", "left")
     return materialize(joined.select("doc_id", F.coalesce("component", "doc_id").alias("component")), "labels")
