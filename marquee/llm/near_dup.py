@@ -11,7 +11,7 @@ whose keys in the first collection are all unique never enter the tables.
 
 Documents with equal sets are one from the start. In every table a pivot gathers the
 documents similar to it, so a large group of copies costs one comparison per member and
-round. After a few rounds, the pairs that still share a table but no group are compared
+round. When pivots find nothing more, the pairs that still share a table but no group are compared
 directly, so no pair that meets in a table is left out. Links count only after a comparison of the full sets.
 """
 
@@ -31,10 +31,11 @@ SHINGLE_WORDS = 5
 # a probability of 0.00015, and at 0.9 below 0.000005.
 KEYS, KEY_HASHES = 10, 3
 # Pairs whose minhashes agree in fewer places than this are not compared in full. Of 60, a
-# pair of similarity 0.85 has fewer with a probability below one in a million.
-LEAST_AGREEING = 36
-# Rounds in which pivots gather their groups before the remaining pairs are compared.
-PIVOT_ROUNDS = 3
+# pair of similarity 0.85 has fewer with a probability of 0.0001.
+LEAST_AGREEING = 40
+# One bit of each minhash sorts out most pairs before that. A pair of similarity 0.85 differs
+# in more of the 60 bits than this with a probability below 0.0001.
+MOST_DIFFERENT_BITS = 14
 
 
 def shingle_set(hashes: np.ndarray, n: int = SHINGLE_WORDS) -> np.ndarray:
@@ -51,7 +52,7 @@ def _sets(batches, doc_id: str, text: str):
 
 
 def signatures(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per document: set size, a 128-bit digest of the set, and its minhashes.
+    """Per document: set size, a 128-bit digest of the set, its minhashes and one bit of each.
 
     Null and empty texts have size 0 and no minhashes.
     """
@@ -64,21 +65,22 @@ def signatures(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> D
             if len(found):
                 parts = [mix(found[k : k + 4096] ^ seeds).min(axis=1) for k in range(0, len(found), 4096)]
                 least = np.minimum.reduce(parts).view(np.int64)
-                rows.append((i, len(found), int(found.sum().view(np.int64)), int(mix(found).sum().view(np.int64)), least))
+                bits = int(((least & 1) << np.arange(len(least))).sum())
+                rows.append((i, len(found), int(found.sum().view(np.int64)), int(mix(found).sum().view(np.int64)), bits, least))
             else:
-                rows.append((i, 0, 0, 0, []))
+                rows.append((i, 0, 0, 0, 0, []))
             if len(rows) == 2000:
                 yield _signed(rows)
                 rows = []
         yield _signed(rows)
 
-    return docs.select(doc_id, text).mapInArrow(run, "doc_id long, n_shingles long, sum1 long, sum2 long, least array<long>")
+    return docs.select(doc_id, text).mapInArrow(run, "doc_id long, n_shingles long, sum1 long, sum2 long, bits long, least array<long>")
 
 
 def _signed(rows) -> pa.RecordBatch:
-    columns = list(zip(*rows, strict=True)) or [[]] * 5
-    kinds = [pa.int64()] * 4 + [pa.list_(pa.int64())]
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names=["doc_id", "n_shingles", "sum1", "sum2", "least"])
+    columns = list(zip(*rows, strict=True)) or [[]] * 6
+    kinds = [pa.int64()] * 5 + [pa.list_(pa.int64())]
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names=["doc_id", "n_shingles", "sum1", "sum2", "bits", "least"])
 
 
 def tables(sets: DataFrame) -> DataFrame:
@@ -118,7 +120,7 @@ def groups(docs: DataFrame, percent: int = 80, doc_id: str = "doc_id", text: str
     """
     signed = materialize(signatures(docs, doc_id, text), "signed")
     same = ["n_shingles", "sum1", "sum2"]
-    sets = signed.filter("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("doc_id"), F.first("least").alias("least"))
+    sets = signed.filter("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("doc_id"), F.first("bits").alias("bits"), F.first("least").alias("least"))
     sets = materialize(sets, "sets")
     entries = tables(sets)
 
@@ -138,33 +140,37 @@ def groups(docs: DataFrame, percent: int = 80, doc_id: str = "doc_id", text: str
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     full = full.repartition(parts, "doc_id").persist(StorageLevel.DISK_ONLY)
 
-    alone = materialize(full.select("doc_id", F.col("doc_id").alias("component")), "labels")
-    label, links = alone, None
-    for turn in range(PIVOT_ROUNDS + 1):
+    alone = materialize(wanted.select("doc_id", "bits", F.col("doc_id").alias("component")), "labels")
+    label, links, turn, gathering = alone, None, 0, True
+    while True:
         labelled = entries.join(label, "doc_id")
-        open_ = labelled.groupBy("table").agg(F.min(F.struct(F.xxhash64("doc_id", F.lit(turn)), "doc_id", "component")).alias("p"), F.min("component").alias("lo"), F.max("component").alias("hi"))
-        open_ = open_.filter("lo < hi").select("table", "p")
-        if turn < PIVOT_ROUNDS:
-            # A document that meets several pivots is compared with the first of them.
+        pivot = F.min(F.struct("component", F.xxhash64("doc_id", F.lit(turn)), "doc_id")).alias("p")
+        open_ = labelled.groupBy("table").agg(pivot, F.max("component").alias("hi")).filter("p.component < hi").select("table", "p")
+        if gathering:
+            # A member of the first group in each table, another one each round, against the rest.
             met = labelled.join(open_, "table").filter("component <> p.component")
-            pairs = met.groupBy(F.col("doc_id").alias("b")).agg(F.min("p").alias("p")).select(F.col("p.doc_id").alias("a"), "b")
+            pairs = met.select(F.col("p.doc_id").alias("a"), F.col("doc_id").alias("b"))
         else:
             # Whatever still shares a table across groups is compared with each other.
             rest = labelled.join(open_.select("table"), "table")
-            other = rest.select("table", F.col("doc_id").alias("b"), F.col("component").alias("other"))
-            met = rest.join(other, "table").filter("component < other")
-            pairs = met.select(F.col("doc_id").alias("a"), "b").distinct()
-        new = materialize(confirm(pairs, full, percent), "links")
-        if not new.isEmpty():
+            other = rest.select("table", F.col("doc_id").alias("b"), F.col("component").alias("other"), F.col("bits").alias("other_bits"))
+            close = F.bit_count(F.col("bits").bitwiseXOR(F.col("other_bits"))) <= MOST_DIFFERENT_BITS
+            pairs = rest.join(other, "table").filter((F.col("component") < F.col("other")) & close).select(F.col("doc_id").alias("a"), "b")
+        new = materialize(confirm(pairs.distinct(), full, percent), "links")
+        grown = not new.isEmpty()
+        if grown:
             links = new if links is None else links.unionByName(new)
             label = _relabel(alone, links)
+        if not gathering:
+            break
+        gathering, turn = grown, turn + 1
     full.unpersist()
-    found = sets.select("doc_id", *same).join(label, "doc_id").drop("doc_id")
+    found = sets.select("doc_id", *same).join(label.drop("bits"), "doc_id").drop("doc_id")
     own = sets.select(*same, F.col("doc_id").alias("own"))
     return signed.join(own, same, "left").join(found, same, "left").select("doc_id", "n_shingles", F.coalesce("component", "own", "doc_id").alias("component_id"))
 
 
 def _relabel(alone: DataFrame, links: DataFrame) -> DataFrame:
     found = link_components(links).withColumnRenamed("node", "doc_id")
-    joined = alone.select("doc_id").join(found, "doc_id", "left")
-    return materialize(joined.select("doc_id", F.coalesce("component", "doc_id").alias("component")), "labels")
+    joined = alone.drop("component").join(found, "doc_id", "left")
+    return materialize(joined.select("doc_id", "bits", F.coalesce("component", "doc_id").alias("component")), "labels")
