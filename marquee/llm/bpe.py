@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -265,11 +266,21 @@ def decode(docs: DataFrame, tokenizer_file: str, ids: str = "ids", text: str = "
 
     def run(batches):
         tokenizer = _load(model)
+        # Without a decoder of its own, a tokenizer's text is its tokens joined by spaces.
+        plain = tokenizer.decoder is None
+        tokens = tokenizer.get_vocab(with_added_tokens=True)
+        names = pa.array([t for t, _ in sorted(tokens.items(), key=lambda x: x[1])])
+        plain = plain and sorted(tokens.values()) == list(range(len(names)))
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                found = tokenizer.decode_batch([x or [] for x in part.column(ids).to_pylist()], skip_special_tokens=False)
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(found, pa.string())], names=[*part.schema.names, text])
+                lists = pc.fill_null(part.column(ids), pa.scalar([], part.column(ids).type))
+                if plain:
+                    ends = pa.array(np.cumsum([0, *pc.list_value_length(lists).to_pylist()]), pa.int32())
+                    found = pc.binary_join(pa.ListArray.from_arrays(ends, names.take(lists.flatten())), " ")
+                else:
+                    found = pa.array(tokenizer.decode_batch(lists.to_pylist(), skip_special_tokens=False), pa.string())
+                yield pa.RecordBatch.from_arrays([*part.columns, found], names=[*part.schema.names, text])
 
     return kept.mapInArrow(run, schema)
 
