@@ -98,7 +98,7 @@ def test_benchmark_phrases(spark, block_words):
 
 def test_personal_data_spans(spark):
     # Invented addresses and numbers.
-    text = "😀 a@b.co_d@e.org, 10.0.0.256 10.0.0.25 4111 1111 1111 1111 +1 (319) 555-5132."
+    text = "😀 a@b.co_d@e.org, 10.0.0.256 10.0.0.25, 4111 1111 1111 1111, +1 (319) 555-5132."
     found = pii.find(frame(spark, [text, *ODD]))
     row = {r.doc_id: r for r in pii.listed(found).collect()}
     assert (row[0].n_email, row[0].n_ip, row[0].n_card, row[0].n_phone) == (2, 1, 1, 1)
@@ -106,7 +106,7 @@ def test_personal_data_spans(spark):
     assert [text[int(a) : int(b)] for _, a, b in spans] == ["a@b.co", "_d@e.org", "10.0.0.25", "4111 1111 1111 1111", "+1 (319) 555-5132"]
     assert row[1].spans == "" and row[1].base_sha256 == hashlib.sha256(b"").hexdigest()
     masked = {r.doc_id: r.text for r in pii.mask(found).collect()}
-    assert masked[0] == "😀 <email><email>, 10.0.0.256 <ip> <card> <phone>."
+    assert masked[0] == "😀 <email><email>, 10.0.0.256 <ip>, <card>, <phone>."
 
 
 def test_terms_that_stand_by_one_entity_are_disclosing(spark):
