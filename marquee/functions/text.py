@@ -24,9 +24,9 @@ def _nfc(s: pd.Series) -> pd.Series:
 
 def nfc(c: Column) -> Column:
     """Unicode NFC form. Spark has no built-in for it, so this one step runs as an
-    Arrow-batched pandas UDF; text that is already NFC (the common case) is checked on
-    the JVM side first and never sent to Python."""
-    return F.when(c.rlike(r"^[\x00-\x7F]*$"), c).otherwise(_nfc(c))
+    Arrow-batched pandas UDF. ASCII text is NFC already: Python gets NULL in its place."""
+    ascii_only = c.rlike(r"^[\x00-\x7F]*$")
+    return F.when(ascii_only, c).otherwise(_nfc(F.when(~ascii_only, c)))
 
 
 def strip_ws(c: Column) -> Column:

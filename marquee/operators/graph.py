@@ -14,6 +14,8 @@ estimates do not compound from round to round as they would through ``checkpoint
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -84,13 +86,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
 
 
-def hops_from(edges: DataFrame, source, max_rounds: int = 1000) -> DataFrame:
+def hops_from(edges: DataFrame, source) -> DataFrame:
     """(person, hops): the least number of co-star links from ``source`` to each reachable person."""
     spark = edges.sparkSession
     visited = spark.createDataFrame([(source, 0)], "person bigint, hops int")
     frontier = visited.select("person")
     seen_items = spark.createDataFrame([], "item bigint")
-    for h in range(1, max_rounds + 1):
+    for h in itertools.count(1):
         items = edges.join(frontier, "person").select("item").distinct().join(seen_items, "item", "left_anti")
         items = materialize(items, "bfs")
         if items.limit(1).count() == 0:
@@ -106,7 +108,7 @@ def hops_from(edges: DataFrame, source, max_rounds: int = 1000) -> DataFrame:
     return visited
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_rounds: int = 300) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12) -> DataFrame:
     """PageRank of people in the co-star graph weighted by the number of shared items.
 
     With S_t the sum of rank/W over the people of item t, the weighted inflow of person p
@@ -126,7 +128,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_ro
         return people.select("person", F.lit(0.0).alias("rank"))
     ranks = people.select("person", "w", "k", F.lit(1.0 / n).alias("rank"))
     dangling = ranks.filter(F.col("w") == 0).agg(F.sum("rank")).first()[0] or 0.0
-    for i in range(1, max_rounds + 1):
+    held = None
+    while True:
         c = ranks.select("person", F.when(F.col("w") > 0, F.col("rank") / F.col("w")).otherwise(0.0).alias("c"))
         s_item = edges.join(c, "person").groupBy("item").agg(F.sum("c").alias("s"))
         inflow = edges.join(s_item, "item").groupBy("person").agg(F.sum("s").alias("s"))
@@ -146,7 +149,9 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_ro
         )
         new = materialize(new, "pagerank")
         stats = new.agg(F.sum(F.abs(F.col("new") - F.col("rank"))).alias("delta"), F.sum(F.when(F.col("w") == 0, F.col("new"))).alias("dang")).first()
-        ranks = new.select("person", "w", "k", F.col("new").alias("rank"))
+        if held is not None:
+            discard(held)
+        held, ranks = new, new.select("person", "w", "k", F.col("new").alias("rank"))
         dangling = stats["dang"] or 0.0
         if stats["delta"] < tol:
             break

@@ -251,8 +251,8 @@ def movie_wide_profile(spark: SparkSession, root: str) -> DataFrame:
     credits = cr.select(
         "movie_id",
         _distinct_ids("w", lambda e: e["job"] == "Director").alias("director_ids"),
-        F.size(_distinct_ids("c")).alias("cast_size"),
-        F.size(_distinct_ids("w")).alias("crew_size"),
+        F.coalesce(F.array_size(_distinct_ids("c")), F.lit(0)).alias("cast_size"),
+        F.coalesce(F.array_size(_distinct_ids("w")), F.lit(0)).alias("crew_size"),
     )
     out = movies.join(credits, "movie_id", "left").select(
         "movie_id",

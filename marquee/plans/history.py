@@ -31,9 +31,9 @@ def versions(deliveries: DataFrame, tracked: list[str]) -> DataFrame:
     same = F.lit(True)
     for c in tracked:
         same = same & F.col(c).eqNullSafe(F.col(f"prev_{c}"))
-    starts = seq.filter((F.col("position") == 1) | ~same).select("id", "event_time", "_t", *tracked)
-    # The next version's start is the previous one in reverse time order.
-    nxt = previous_in_group(starts.withColumn("_r", -F.col("_t")), ["id"], "_r", ["event_time"], prefix="next_")
+    starts = seq.filter((F.col("position") == 1) | ~same).select("id", "event_time", "position", *tracked)
+    # The next version's start is the previous one in reverse order; positions also order equal times.
+    nxt = previous_in_group(starts.withColumn("_r", -F.col("position")).drop("position"), ["id"], "_r", ["event_time"], prefix="next_")
     return nxt.select(
         F.col("id").alias("movie_id"),
         *tracked,

@@ -34,6 +34,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BOM = "\ufeff"
 MAX_FIELD = 2**31 - 1
+END = "\x1eend of file\x1e"
 
 RECORD_SCHEMA = T.StructType(
     [
@@ -62,27 +63,26 @@ def split_file(body: str) -> tuple[list[str] | None, list[tuple[int, str, list[s
     csv.field_size_limit(MAX_FIELD)
     if body.startswith(BOM):
         body = body[1:]
-    reader = csv.reader(io.StringIO(body, newline=""))
+    # A last line of our own is a record by itself unless a quoted field is still open there.
+    reader = csv.reader(io.StringIO(f"{body}\n{END}", newline=""))
     header = None
     records = []
     number = 0
     for rec in reader:
         if not rec:
             continue
+        if rec == [END]:
+            return header, records
         if header is None:
             header = rec
             continue
         number += 1
         records.append((number, "ok" if len(rec) == len(header) else "field_count", rec))
-    # Quotes come in pairs in well-formed CSV (a doubled quote is two), so an odd count
-    # means the file was cut inside a quoted field: its last record is left open.
-    if body.count('"') % 2 == 1:
-        if records:
-            records[-1] = (records[-1][0], "unterminated", None)
-        elif header is not None:
-            records.append((1, "unterminated", None))
-        else:
-            header = None
+    # The file was cut inside a quoted field: its last record is left open.
+    if records:
+        records[-1] = (records[-1][0], "unterminated", None)
+    else:
+        header = None
     return header, records
 
 

@@ -107,8 +107,10 @@ def stream_movies_to_silver(spark: SparkSession, root: str) -> DataFrame:
 
 def fingerprint(df: DataFrame) -> F.Column:
     """SHA-256 of the whole row as JSON: NULL and '' differ, and two rows get the same
-    value only when all their columns are equal."""
-    return F.sha2(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])), 256)
+    value only when all their columns are equal. JSON cuts times to milliseconds, so they
+    enter as microseconds."""
+    values = [(F.unix_micros(f"`{c}`") if kind == "timestamp" else F.col(f"`{c}`")).alias(c) for c, kind in df.dtypes]
+    return F.sha2(F.to_json(F.struct(*values)), 256)
 
 
 def stream_dedup_deliveries(spark: SparkSession, root: str) -> DataFrame:
@@ -198,18 +200,21 @@ def stream_current_movies(spark: SparkSession, root: str) -> DataFrame:
     work = run_dir(spark, "stream")
     table, pointer = f"{work}/current", f"{work}/current_pointer"
 
-    def latest_version():
+    def latest_version(below: int | None = None):
+        """The last complete version, or the last one below a number."""
         if _status(spark, pointer) is None:
             return None
-        return spark.read.parquet(pointer).first()["version"]
+        done = spark.read.parquet(pointer)
+        return (done if below is None else done.filter(F.col("v") < below)).agg(F.max("v")).first()[0]
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        prev = latest_version()
+        # A replayed batch builds on the version before it, as it did the first time.
+        prev = latest_version(below=batch_id)
         merged = latest_per_key(batch, "id")
-        if prev is not None and prev != batch_id:
+        if prev is not None:
             merged = latest_per_key(spark.read.schema(BRONZE_MOVIES_SCHEMA).parquet(f"{table}/v={prev}").unionByName(merged), "id")
         write_table(merged, f"{table}/v={batch_id}")
-        write_table(spark.createDataFrame([(batch_id,)], "version long"), pointer)
+        write_table(spark.createDataFrame([(True,)], "complete boolean"), f"{pointer}/v={batch_id}")
 
     src = read_stream(spark, table_path(root, BRONZE_MOVIES), BRONZE_MOVIES_SCHEMA)
     run_available(src.writeStream.foreachBatch(each), f"{work}/checkpoint")

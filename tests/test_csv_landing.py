@@ -62,3 +62,11 @@ def test_landing_writes_at_most_500_rows_per_file(spark, scratch):
     assert again.count() == 1201
     twice = land(spark, _landing(spark, [(1, "movies", "m.csv", t, body)]), "movies", f"{scratch}/m", mode="append")
     assert twice.count() == 2402
+
+
+def test_stray_quote_keeps_the_records_after_it():
+    # Made-up records; the quote stands for inches.
+    header, records = split_file('id,name\n1,5" disk\n2,b\n')
+    assert [(status, fields) for _, status, fields in records] == [("ok", ["1", '5" disk']), ("ok", ["2", "b"])]
+    _, cut = split_file('id,name\n1,a\n2,"b')
+    assert [status for _, status, _ in cut] == ["ok", "unterminated"]

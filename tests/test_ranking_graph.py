@@ -119,3 +119,11 @@ def test_previous_in_group_matches_sorted_python(spark):
         items.sort()
         for pos, (t, i) in enumerate(items, start=1):
             assert got[i] == (pos, items[pos - 2][1] if pos > 1 else None)
+
+
+def test_a_long_chain_is_one_component(spark):
+    from marquee.operators.graph import connected_components
+
+    edges = spark.createDataFrame([(p, t) for t in range(150) for p in (t, t + 1)] + [(900, 900)], "person long, item long")
+    got = {r.person: r.component for r in connected_components(edges).collect()}
+    assert got == {p: 0 for p in range(151)} | {900: 900}

@@ -50,3 +50,10 @@ def test_restart_does_not_repeat_rows(spark, small, scratch):
         jobs.stream_to_silver(spark, src, [CAST], f"{scratch}/silver", f"{scratch}/checkpoint")
     got = spark.read.parquet(f"{scratch}/silver/cast").select(*CAST.output_names)
     assert _bag(got) == _bag(silver.build(spark, small, "cast"))
+
+
+def test_rows_a_microsecond_apart_differ(spark):
+    from marquee.streaming.jobs import fingerprint
+
+    times = spark.sql("select timestamp_micros(id) as event_time from range(3)")
+    assert times.select(fingerprint(times).alias("f")).distinct().count() == 3
