@@ -39,7 +39,9 @@ MARGIN = 20
 # How the vocabulary marks a token that ends a word.
 WORD_END = "</w>"
 # A task forgets its remembered words beyond this many and starts again.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 300_000
+# Bytes of text that are encoded together.
+SLICE_BYTES = 2 << 20
 
 
 @dataclass
@@ -247,7 +249,7 @@ def encode(docs: DataFrame, tokenizer_file: str, text: str = "text", ids: str =
     def run(batches):
         encoder = TreeEncoder(_load(model))
         for batch in batches:
-            for part in slices(batch, text):
+            for part in slices(batch, text, SLICE_BYTES):
                 found = encoder.encode_batch([x or "" for x in part.column(text).to_pylist()])
                 yield pa.RecordBatch.from_arrays([*part.columns, _lists(found)], names=[*part.schema.names, ids])
 

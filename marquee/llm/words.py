@@ -54,12 +54,12 @@ def texts(batch: pa.RecordBatch, column: str) -> list[bytes]:
     return [x or b"" for x in batch.column(column).cast(pa.binary()).to_pylist()]
 
 
-def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """Cut a batch so that each part holds about SLICE_BYTES of text, one row at least."""
+def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch so that each part holds about ``most`` bytes of text, one row at least."""
     start, held = 0, 0
     for i, value in enumerate(batch.column(column)):
         size = 0 if not value.is_valid else value.as_buffer().size
-        if held and held + size > SLICE_BYTES:
+        if held and held + size > most:
             yield batch.slice(start, i - start)
             start, held = i, 0
         held += size
