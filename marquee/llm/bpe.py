@@ -273,6 +273,9 @@ def decode(docs: DataFrame, tokenizer_file: str, ids: str = "ids", text: str = "
         tokens = tokenizer.get_vocab(with_added_tokens=True)
         names = pa.array([t for t, _ in sorted(tokens.items(), key=lambda x: x[1])])
         plain = plain and sorted(tokens.values()) == list(range(len(names)))
+        del tokens
+        if plain:
+            tokenizer = None  # its tables are not needed further and take memory beside the encoder's
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
