@@ -228,6 +228,11 @@ def _lists(packed: list[bytes]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32)))
 
 
+def _read(tokenizer_file: str) -> str:
+    with open(tokenizer_file, encoding="utf-8") as f:
+        return f.read()
+
+
 def _load(model: str):
     from tokenizers import Tokenizer
 
@@ -241,11 +246,12 @@ def encode(docs: DataFrame, tokenizer_file: str, text: str = "text", ids: str =
     executors need no such file. Null text has no tokens. An existing column named ``ids``
     is replaced.
     """
-    with open(tokenizer_file, encoding="utf-8") as f:
-        model = f.read()
     kept = docs.drop(ids)
     schema = T.StructType([*kept.schema.fields, T.StructField(ids, T.ArrayType(T.IntegerType(), False), False)])
+    return kept.mapInArrow(_encoding(_read(tokenizer_file), text, ids), schema)
 
+
+def _encoding(model: str, text: str, ids: str):
     def run(batches):
         encoder = TreeEncoder(_load(model))
         for batch in batches:
@@ -253,7 +259,7 @@ def encode(docs: DataFrame, tokenizer_file: str, text: str = "text", ids: str =
                 found = encoder.encode_batch([x or "" for x in part.column(text).to_pylist()])
                 yield pa.RecordBatch.from_arrays([*part.columns, _lists(found)], names=[*part.schema.names, ids])
 
-    return kept.mapInArrow(run, schema)
+    return run
 
 
 def decode(docs: DataFrame, tokenizer_file: str, ids: str = "ids", text: str = "decoded") -> DataFrame:
@@ -261,11 +267,12 @@ def decode(docs: DataFrame, tokenizer_file: str, ids: str = "ids", text: str = "
 
     Null and empty arrays decode to empty text. An existing column named ``text`` is replaced.
     """
-    with open(tokenizer_file, encoding="utf-8") as f:
-        model = f.read()
     kept = docs.drop(text)
     schema = T.StructType([*kept.schema.fields, T.StructField(text, T.StringType(), False)])
+    return kept.mapInArrow(_decoding(_read(tokenizer_file), ids, text), schema)
+
 
+def _decoding(model: str, ids: str, text: str):
     def run(batches):
         tokenizer = _load(model)
         # Without a decoder of its own, a tokenizer's text is its tokens joined by spaces.
@@ -287,13 +294,16 @@ def decode(docs: DataFrame, tokenizer_file: str, ids: str = "ids", text: str = "
                     found = pa.array(tokenizer.decode_batch(lists.to_pylist(), skip_special_tokens=False), pa.string())
                 yield pa.RecordBatch.from_arrays([*part.columns, found], names=[*part.schema.names, text])
 
-    return kept.mapInArrow(run, schema)
+    return run
 
 
 def digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Per document the number of tokens and SHA-256 digests of its ids and of the decoded text."""
-    encoded = encode(docs.select("doc_id", "text"), tokenizer_file).select("doc_id", "ids")
-    both = decode(encoded, tokenizer_file)
+    model = _read(tokenizer_file)
+    encoding, decoding = _encoding(model, "text", "ids"), _decoding(model, "ids", "decoded")
+    # Both steps share one Python process for each task, and pass small batches on.
+    rows = docs.select(F.col("doc_id").cast("long"), "text")
+    both = rows.mapInArrow(lambda batches: decoding(x.select(["doc_id", "ids"]) for x in encoding(batches)), "doc_id long, ids array<int>, decoded string")
     return both.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
