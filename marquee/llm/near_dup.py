@@ -11,12 +11,16 @@ whose keys in the first collection are all unique never enter the tables.
 
 Documents with equal sets are one from the start. In every table a pivot gathers the
 documents similar to it, so a large group of copies costs one comparison per member and
-round. When pivots find nothing more, the pairs that still share a table but no group are compared
-directly, so no pair that meets in a table is left out. Links count only after a comparison of the full sets.
+round. When pivots find nothing more, documents that still share a table but no group are told
+apart by what sets them off from the words they have in common (``candidates``), so no pair that
+meets in a table is left out, and a crowd of documents a little below the threshold does not cost
+a comparison of each with each. Links count only after a comparison of the full sets.
 """
 
 from __future__ import annotations
 
+import itertools
+
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
@@ -33,9 +37,6 @@ KEYS, KEY_HASHES = 10, 3
 # Pairs whose minhashes agree in fewer places than this are not compared in full. Of 60, a
 # pair of similarity 0.85 has fewer with a probability of 0.0001.
 LEAST_AGREEING = 40
-# One bit of each minhash sorts out most pairs before that. A pair of similarity 0.85 differs
-# in more of the 60 bits than this with a probability below 0.0001.
-MOST_DIFFERENT_BITS = 14
 
 
 def shingle_set(hashes: np.ndarray, n: int = SHINGLE_WORDS) -> np.ndarray:
@@ -52,7 +53,7 @@ def _sets(batches, doc_id: str, text: str):
 
 
 def signatures(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per document: set size, a 128-bit digest of the set, its minhashes and one bit of each.
+    """Per document: set size, a 128-bit digest of the set and its minhashes.
 
     Null and empty texts have size 0 and no minhashes.
     """
@@ -65,22 +66,21 @@ def signatures(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> D
             if len(found):
                 parts = [mix(found[k : k + 4096] ^ seeds).min(axis=1) for k in range(0, len(found), 4096)]
                 least = np.minimum.reduce(parts).view(np.int64)
-                bits = int(((least & 1) << np.arange(len(least))).sum())
-                rows.append((i, len(found), int(found.sum().view(np.int64)), int(mix(found).sum().view(np.int64)), bits, least))
+                rows.append((i, len(found), int(found.sum().view(np.int64)), int(mix(found).sum().view(np.int64)), least))
             else:
-                rows.append((i, 0, 0, 0, 0, []))
+                rows.append((i, 0, 0, 0, []))
             if len(rows) == 2000:
                 yield _signed(rows)
                 rows = []
         yield _signed(rows)
 
-    return docs.select(doc_id, text).mapInArrow(run, "doc_id long, n_shingles long, sum1 long, sum2 long, bits long, least array<long>")
+    return docs.select(doc_id, text).mapInArrow(run, "doc_id long, n_shingles long, sum1 long, sum2 long, least array<long>")
 
 
 def _signed(rows) -> pa.RecordBatch:
-    columns = list(zip(*rows, strict=True)) or [[]] * 6
-    kinds = [pa.int64()] * 5 + [pa.list_(pa.int64())]
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names=["doc_id", "n_shingles", "sum1", "sum2", "bits", "least"])
+    columns = list(zip(*rows, strict=True)) or [[]] * 5
+    kinds = [pa.int64()] * 4 + [pa.list_(pa.int64())]
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names=["doc_id", "n_shingles", "sum1", "sum2", "least"])
 
 
 def tables(sets: DataFrame) -> DataFrame:
@@ -111,6 +111,57 @@ def confirm(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     return both.filter(100 * common >= percent * (F.size("set_a") + F.size("set_b") - common)).select("a", "b")
 
 
+def candidates(members: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) that connect all similar documents of different components in a cluster.
+
+    ``members`` holds (doc_id, component, cluster). The centre of a cluster is the set of
+    shingles that most members have, and each member is described by its difference from
+    it: what it adds and what it lacks. Two sets differ by exactly as much as their
+    differences from the centre do, so similar documents either both lie near the centre
+    or share a part of those differences.
+
+    * Documents near the centre are all similar to the one nearest to it, and only that
+      one is paired with them.
+    * Others share one of the rarest elements of their differences, early enough in the
+      order of rarity to leave room for the rest that they must share. Members that
+      differ from the centre in ways of their own therefore meet nobody.
+    """
+    over, under = 100 + percent, 100 - percent
+    sets = members.join(full.select("doc_id", "shingles"), "doc_id")
+    total = members.groupBy("cluster").agg(F.count("*").alias("members"))
+    counts = sets.select("cluster", F.explode("shingles").alias("s")).groupBy("cluster", "s").agg(F.count("*").alias("n"))
+    counts = materialize(counts.filter("n > 1").join(total, "cluster"), "counts")
+    # At most twice as long as the cluster's average set.
+    centre = counts.filter("2 * n > members").groupBy("cluster").agg(F.collect_list("s").alias("centre"))
+
+    common = F.coalesce("centre", F.array().cast("array<long>"))
+    apart = F.concat(F.array_except("shingles", common), F.array_except(common, "shingles"))
+    apart = sets.join(centre, "cluster", "left").select(
+        "cluster", "component", "doc_id", F.size("shingles").cast("long").alias("size"), apart.alias("apart")
+    )
+    # a and b are similar when over * (elements in one difference only) <= under * (size_a + size_b),
+    # or far_a + far_b <= 2 * over * (elements in both differences).
+    apart = materialize(apart.withColumn("far", over * F.size("apart") - under * F.col("size")), "apart")
+    nearest = apart.groupBy("cluster").agg(F.min(F.struct("far", "doc_id", "component")).alias("p")).filter("p.far <= 0")
+    near = apart.join(nearest, "cluster").filter("component <> p.component and far + p.far <= 0")
+    near = near.select(F.col("p.doc_id").alias("a"), F.col("doc_id").alias("b"))
+
+    own = ["cluster", "component", "doc_id", "size", "far"]
+    rarity = counts.select("cluster", "s", F.least("n", F.col("members") - F.col("n")).alias("n"))
+    each = apart.select(*own, F.xxhash64("apart").alias("text"), F.explode("apart").alias("s")).join(rarity, ["cluster", "s"], "left")
+    order = F.sort_array(F.collect_list(F.struct(F.coalesce("n", F.lit(1)).alias("n"), "s"))).alias("apart")
+    # An element shared by two similar sets comes after at most this many that only one has.
+    first = F.slice("apart", F.lit(1), F.expr(f"int(size * {under} div {percent}) + 1"))
+    rare = each.groupBy(*own, "text").agg(order).select(*own, F.size("apart").alias("left"), F.posexplode(first).alias("i", "e"))
+    rare = rare.filter("e.n > 1").select(*own, "e.s", (F.col("left") - F.col("i")).alias("left"))
+    rare = materialize(rare, "rare")
+    pairs = rare.alias("x").join(rare.alias("y"), ["cluster", "s"]).filter(
+        "x.component < y.component and 100 * least(x.size, y.size) >= "
+        f"{percent} * greatest(x.size, y.size) and {2 * over} * least(x.left, y.left) >= x.far + y.far"
+    )
+    return near.unionByName(pairs.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))).distinct()
+
+
 def groups(docs: DataFrame, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, n_shingles, component_id): the smallest document reachable over links.
 
@@ -120,7 +171,7 @@ def groups(docs: DataFrame, percent: int = 80, doc_id: str = "doc_id", text: str
     """
     signed = materialize(signatures(docs, doc_id, text), "signed")
     same = ["n_shingles", "sum1", "sum2"]
-    sets = signed.filter("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("doc_id"), F.first("bits").alias("bits"), F.first("least").alias("least"))
+    sets = signed.filter("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("doc_id"), F.first("least").alias("least"))
     sets = materialize(sets, "sets")
     entries = tables(sets)
 
@@ -140,32 +191,28 @@ def groups(docs: DataFrame, percent: int = 80, doc_id: str = "doc_id", text: str
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     full = full.repartition(parts, "doc_id").persist(StorageLevel.DISK_ONLY)
 
-    alone = materialize(wanted.select("doc_id", "bits", F.col("doc_id").alias("component")), "labels")
-    label, links, turn, gathering = alone, None, 0, True
-    while True:
+    alone = materialize(wanted.select("doc_id", F.col("doc_id").alias("component")), "labels")
+    label, links = alone, None
+    for turn in itertools.count():
+        # A member of the first group in each table, another one each round, against the rest.
         labelled = entries.join(label, "doc_id")
         pivot = F.min(F.struct("component", F.xxhash64("doc_id", F.lit(turn)), "doc_id")).alias("p")
         open_ = labelled.groupBy("table").agg(pivot, F.max("component").alias("hi")).filter("p.component < hi").select("table", "p")
-        if gathering:
-            # A member of the first group in each table, another one each round, against the rest.
-            met = labelled.join(open_, "table").filter("component <> p.component")
-            pairs = met.select(F.col("p.doc_id").alias("a"), F.col("doc_id").alias("b"))
-        else:
-            # Whatever still shares a table across groups is compared with each other.
-            rest = labelled.join(open_.select("table"), "table")
-            other = rest.select("table", F.col("doc_id").alias("b"), F.col("component").alias("other"), F.col("bits").alias("other_bits"))
-            close = F.bit_count(F.col("bits").bitwiseXOR(F.col("other_bits"))) <= MOST_DIFFERENT_BITS
-            pairs = rest.join(other, "table").filter((F.col("component") < F.col("other")) & close).select(F.col("doc_id").alias("a"), "b")
-        new = materialize(confirm(pairs.distinct(), full, percent), "links")
-        grown = not new.isEmpty()
-        if grown:
-            links = new if links is None else links.unionByName(new)
-            label = _relabel(alone, links)
-        if not gathering:
+        met = labelled.join(open_, "table").select(F.col("p.doc_id").alias("a"), F.col("doc_id").alias("b"), "component", "p")
+        new = materialize(confirm(met.filter("component <> p.component").select("a", "b").distinct(), full, percent), "links")
+        if new.isEmpty():
             break
-        gathering, turn = grown, turn + 1
+        links = new if links is None else links.unionByName(new)
+        label = _relabel(alone, links)
+
+    # Documents that share a table, directly or through others, form a cluster.
+    clusters = link_components(met.select("a", "b")).select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
+    rest = materialize(candidates(materialize(clusters.join(label, "doc_id"), "clusters"), full, percent), "candidates")
+    new = materialize(confirm(rest, full, percent), "links")
+    if not new.isEmpty():
+        label = _relabel(alone, new if links is None else links.unionByName(new))
     full.unpersist()
-    found = sets.select("doc_id", *same).join(label.drop("bits"), "doc_id").drop("doc_id")
+    found = sets.select("doc_id", *same).join(label, "doc_id").drop("doc_id")
     own = sets.select(*same, F.col("doc_id").alias("own"))
     return signed.join(own, same, "left").join(found, same, "left").select("doc_id", "n_shingles", F.coalesce("component", "own", "doc_id").alias("component_id"))
 
@@ -173,4 +220,4 @@ def groups(docs: DataFrame, percent: int = 80, doc_id: str = "doc_id", text: str
 def _relabel(alone: DataFrame, links: DataFrame) -> DataFrame:
     found = link_components(links).withColumnRenamed("node", "doc_id")
     joined = alone.drop("component").join(found, "doc_id", "left")
-    return materialize(joined.select("doc_id", "bits", F.coalesce("component", "doc_id").alias("component")), "labels")
+    return materialize(joined.select("doc_id", F.coalesce("component", "doc_id").alias("component")), "labels")

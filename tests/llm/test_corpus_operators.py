@@ -85,6 +85,32 @@ def test_near_duplicates_match_all_pairs(spark):
     assert got == {i: (len(sets[i]), group[i]) for i in range(len(docs))}
 
 
+def test_crowd_below_the_threshold_keeps_its_few_links(spark):
+    """Eighty texts of about 0.7 similarity to each other, some of them with a closer one."""
+    rng, base, sets = random.Random(3), words(60, 11).split(), []
+    for i in range(80):
+        copy = list(base)
+        for at in rng.sample(range(5, 55), rng.choice([0, 1, 2, 2, 2, 3])):
+            copy[at] = f"own{i}-{at}"
+        for text in [copy, [*copy[:-1], f"end{i}"]] if i % 9 == 0 else [copy]:
+            sets.append({hash(tuple(text[k : k + 5])) for k in range(56)})
+    n = len(sets)
+    linked = {(a, b) for b in range(n) for a in range(b) if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])}
+    full = spark.createDataFrame([(i, sorted(s)) for i, s in enumerate(sets)], "doc_id long, shingles array<long>")
+    members = full.selectExpr("doc_id", "doc_id as component", "0L as cluster")
+    found = {(min(r), max(r)) for r in near_dup.candidates(members, full, 85).collect()}
+
+    def group(pairs):
+        label = list(range(n))
+        for a, b in pairs:
+            low, high = sorted((label[a], label[b]))
+            label = [low if x == high else x for x in label]
+        return label
+
+    assert group(found & linked) == group(linked)
+    assert len(found) < n * n / 10
+
+
 @pytest.mark.parametrize("block_words", [500_000, 15])
 def test_benchmark_phrases(spark, block_words):
     item, short = words(25, 7), "Rare-phrase here"
