@@ -29,8 +29,14 @@ def elements(cell: Column, element: T.StructType) -> Column:
 
 
 def as_variant(cell: Column) -> Column:
-    """Strictly parsed JSON value, or NULL when the text is not valid JSON."""
-    return F.try_parse_json(cell)
+    """Strictly parsed JSON value, or NULL when the text is not valid JSON.
+
+    ``try_parse_json`` ignores text after the first value. The cell is therefore read as the
+    first item of an array, and its own hash must follow as the second.
+    """
+    check = F.xxhash64(cell)
+    pair = F.try_parse_json(F.concat(F.lit("["), cell, F.lit(","), check, F.lit("]")))
+    return F.when(F.try_variant_get(pair, "$[1]", "bigint") == check, F.variant_get(pair, "$[0]", "variant"))
 
 
 def kind(v: Column) -> Column:
@@ -55,12 +61,3 @@ def object_entries_sql(e: str) -> str:
         f"transform(map_entries(cast({e} as map<string,variant>)), "
         f"kv -> named_struct('key', kv.key, 'kind', schema_of_variant(kv.value))) end"
     )
-
-
-def integral_kind_sql(k: str) -> str:
-    """SQL predicate: kind ``k`` is a whole number that fits bigint."""
-    return f"({k} = 'BIGINT')"
-
-
-def number_kind_sql(k: str) -> str:
-    return f"({k} = 'BIGINT' or {k} = 'DOUBLE' or {k} like 'DECIMAL%')"

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.functions.text import title_key
 from marquee.operators.graph import connected_components, hops_from, materialize, pagerank
-from marquee.plans.current import current_cast
+from marquee.plans.current import current_cast, current_crew
 
 
 def costar_edges(spark: SparkSession, root: str) -> DataFrame:
@@ -40,3 +41,20 @@ def collaboration_distance(spark: SparkSession, root: str) -> DataFrame:
 def person_pagerank(spark: SparkSession, root: str) -> DataFrame:
     edges = materialize(costar_edges(spark, root), "edges")
     return pagerank(edges).select(F.col("person").alias("person_id"), "rank")
+
+
+def merge_duplicate_people(spark: SparkSession, root: str) -> DataFrame:
+    """People recorded under several ids, each mapped to the smallest id of the group.
+
+    Two ids are one person when a title credits both under the same name, whatever its case,
+    spacing or Unicode composition.
+    """
+    credits = [df(spark, root).select("movie_id", "id", "name") for df in (current_cast, current_crew)]
+    spelled = credits[0].unionByName(credits[1]).dropna(subset=["id", "name"]).distinct()
+    named = spelled.withColumn("name", title_key(F.col("name"))).filter("name <> ''").distinct()
+    named = materialize(named, "names")
+    shared = named.groupBy("movie_id", "name").agg(F.count_distinct("id").alias("ids")).filter("ids > 1").drop("ids")
+    item = F.struct("movie_id", "name").alias("item")
+    groups = connected_components(named.join(shared, ["movie_id", "name"]).select(F.col("id").cast("bigint").alias("person"), item))
+    sizes = groups.groupBy("component").agg(F.count("*").alias("group_size"))
+    return groups.join(sizes, "component").select(F.col("person").alias("person_id"), F.col("component").alias("canonical_id"), "group_size")

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.operators.normalize import normalize
+from marquee.operators.ranking import top_k
 from marquee.operators.sequence import previous_in_group
 from marquee.plans.movies import MOVIES
 from marquee.session import run_dir
@@ -102,3 +103,18 @@ def daily_silver_diff(spark: SparkSession, root: str) -> DataFrame:
     write_table(normalize(early, MOVIES), before_path)
     write_table(normalize(m, MOVIES), after_path)
     return bag_diff(read_table(spark, before_path), read_table(spark, after_path))
+
+
+def weekly_vote_gains(spark: SparkSession, root: str) -> DataFrame:
+    """The ten titles that gained the most votes in each week (Monday to Sunday, UTC), ties included.
+
+    A title's gain is its last vote count of the week less that of its last earlier week.
+    """
+    day = F.floor(F.unix_seconds("event_time") / 86400)
+    monday = F.date_from_unix_date((F.floor((day + 3) / 7) * 7 - 3).cast("int"))
+    last = F.max(F.struct("event_time", "vote_count"))["vote_count"].cast("bigint")
+    rows = bronze.movies(spark, root).filter("vote_count is not null").select(F.col("id").alias("movie_id"), monday.alias("week_start"), "event_time", "vote_count")
+    weekly = rows.groupBy("movie_id", "week_start").agg(last.alias("votes"))
+    before = F.lag("votes").over(Window.partitionBy("movie_id").orderBy("week_start"))
+    gains = weekly.withColumn("previous_votes", before).withColumn("gained", F.col("votes") - F.col("previous_votes")).filter("gained > 0")
+    return top_k(gains, ["week_start"], "gained", 10).select("week_start", "rank", "movie_id", "votes", "previous_votes", "gained")

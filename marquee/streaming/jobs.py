@@ -5,7 +5,8 @@ in a checkpoint under the shared folder and runs with ``trigger(availableNow=Tru
 it processes what has arrived, in as many micro-batches as the source limits give, and
 stops. Writes made from ``foreachBatch`` go to a folder named by the micro-batch id in
 overwrite mode, so a batch that is replayed after a restart replaces its own output
-instead of adding it twice. Late rows are processed like any other.
+instead of adding it twice. A job given the ``work`` folder of an earlier run goes on where
+that run stopped; without one it starts anew in a new folder. Late rows are processed like any other.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ from marquee.sources.bronze import table_path
 from marquee.sources.tables import write_table
 
 FILES_PER_TRIGGER = 8
+# By default, Spark skips files over a week older than the newest one it has read.
+ANY_AGE = "36500d"
 
 
 def _status(spark: SparkSession, path: str):
@@ -54,7 +57,7 @@ def read_stream(spark: SparkSession, path: str, schema, files_per_trigger: int =
     """Bronze files under ``path`` as a stream, a bounded number of files per micro-batch.
 
     A table stored as a single file is watched through its folder, filtered to its name."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).option("maxFileAge", ANY_AGE)
     if _is_directory(spark, path):
         return reader.parquet(path)
     folder, _, name = path.rstrip("/").rpartition("/")
@@ -86,9 +89,9 @@ def stream_to_silver(spark: SparkSession, source: DataFrame, specs, out_root: st
     run_available(source.writeStream.foreachBatch(each), checkpoint)
 
 
-def stream_credits_to_silver(spark: SparkSession, root: str) -> DataFrame:
+def stream_credits_to_silver(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Keep silver cast and crew up to date from streamed bronze credits; returns the cast table."""
-    work = run_dir(spark, "stream")
+    work = work or run_dir(spark, "stream")
     src = read_stream(spark, table_path(root, BRONZE_CREDITS), BRONZE_CREDITS_SCHEMA)
     stream_to_silver(spark, src, [CAST, CREW], f"{work}/silver", f"{work}/checkpoint")
     return read_appended(spark, f"{work}/silver/cast", CAST.output_names)
@@ -97,9 +100,9 @@ def stream_credits_to_silver(spark: SparkSession, root: str) -> DataFrame:
 MOVIE_SPECS = [MOVIES, GENRES, KEYWORDS, PRODUCTION_COMPANIES, PRODUCTION_COUNTRIES, SPOKEN_LANGUAGES]
 
 
-def stream_movies_to_silver(spark: SparkSession, root: str) -> DataFrame:
+def stream_movies_to_silver(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Append typed movies and their five child tables from streamed bronze movies; returns movies."""
-    work = run_dir(spark, "stream")
+    work = work or run_dir(spark, "stream")
     src = read_stream(spark, table_path(root, BRONZE_MOVIES), BRONZE_MOVIES_SCHEMA)
     stream_to_silver(spark, src, MOVIE_SPECS, f"{work}/silver", f"{work}/checkpoint")
     return read_appended(spark, f"{work}/silver/movies", MOVIES.output_names)
@@ -113,7 +116,7 @@ def fingerprint(df: DataFrame) -> F.Column:
     return F.sha2(F.to_json(F.struct(*values)), 256)
 
 
-def stream_dedup_deliveries(spark: SparkSession, root: str) -> DataFrame:
+def stream_dedup_deliveries(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Drop exact repeats of movie deliveries as they stream in.
 
     The deduplication state holds one 32-byte fingerprint per distinct row, not the rows,
@@ -121,7 +124,7 @@ def stream_dedup_deliveries(spark: SparkSession, root: str) -> DataFrame:
     is recognised however late it comes. Output goes to a file sink, which commits each
     batch once.
     """
-    work = run_dir(spark, "stream")
+    work = work or run_dir(spark, "stream")
     src = read_stream(spark, table_path(root, BRONZE_MOVIES), BRONZE_MOVIES_SCHEMA)
     cols = src.columns
     deduped = src.withColumn("_fp", fingerprint(src)).dropDuplicates(["_fp"]).select(*cols)
@@ -148,14 +151,14 @@ def hourly_partials(batch: DataFrame) -> DataFrame:
     )
 
 
-def stream_hourly_delivery_counts(spark: SparkSession, root: str) -> DataFrame:
+def stream_hourly_delivery_counts(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Deliveries and distinct titles per source and UTC hour, counting every row however late.
 
     Each micro-batch adds its per-(source, hour, title) counts to a partials table; the
     result folds the partials, so distinct titles are exact across batches and a
     replayed batch replaces its own partials.
     """
-    work = run_dir(spark, "stream")
+    work = work or run_dir(spark, "stream")
     partials = f"{work}/hourly_partials"
 
     def each(batch: DataFrame, batch_id: int) -> None:
@@ -172,14 +175,14 @@ def stream_hourly_delivery_counts(spark: SparkSession, root: str) -> DataFrame:
 WATERMARK_DELAY = "2 days"
 
 
-def stream_watermarked_counts(spark: SparkSession, root: str, delay: str = WATERMARK_DELAY) -> DataFrame:
+def stream_watermarked_counts(spark: SparkSession, root: str, work: str | None = None, delay: str = WATERMARK_DELAY) -> DataFrame:
     """Hourly delivery counts per source with an event-time watermark.
 
     Rows more than ``delay`` behind the latest event time seen are dropped, and an hour's
     count is emitted once the watermark passes its end, so the state holds only open
     hours. Hours still open when the input ends are not emitted yet.
     """
-    work = run_dir(spark, "stream")
+    work = work or run_dir(spark, "stream")
     s = _deliveries_stream(spark, root).withWatermark("event_time", delay)
     w = F.window("event_time", "1 hour")
     counts = s.groupBy("source", w.alias("w")).agg(F.count(F.lit(1)).alias("deliveries")).select(
@@ -190,14 +193,14 @@ def stream_watermarked_counts(spark: SparkSession, root: str, delay: str = WATER
     return spark.read.schema("source string, window_start timestamp, window_end timestamp, deliveries bigint").parquet(out)
 
 
-def stream_current_movies(spark: SparkSession, root: str) -> DataFrame:
+def stream_current_movies(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Merge each micro-batch of movie deliveries into a current table, latest event time winning.
 
     Versions of the table are written per batch id, and a one-row pointer names the last
     complete version; it is written after the version, so a stop between the two leaves
     the previous version current and the replayed batch rewrites the same version.
     """
-    work = run_dir(spark, "stream")
+    work = work or run_dir(spark, "stream")
     table, pointer = f"{work}/current", f"{work}/current_pointer"
 
     def latest_version(below: int | None = None):
@@ -223,3 +226,25 @@ def stream_current_movies(spark: SparkSession, root: str) -> DataFrame:
         empty = spark.createDataFrame([], BRONZE_MOVIES_SCHEMA)
         return typed_current(empty)
     return typed_current(spark.read.schema(BRONZE_MOVIES_SCHEMA).parquet(f"{table}/v={version}"))
+
+
+def stream_title_readiness(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """When each title was complete: the first time that both its credits and its metadata were there.
+
+    Each micro-batch adds its earliest time per source and title. The result takes the
+    earliest of all, so it depends neither on the order of rows nor on batches, and a late
+    row corrects the times given before.
+    """
+    work = work or run_dir(spark, "stream")
+    firsts = f"{work}/first_times"
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        append_batch(batch.groupBy("source", "movie_id").agg(F.min("event_time").alias("event_time")), firsts, batch_id)
+
+    run_available(_deliveries_stream(spark, root).writeStream.foreachBatch(each), f"{work}/checkpoint")
+    source = F.col("source")
+    times = spark.read.schema("source string, movie_id bigint, event_time timestamp").parquet(firsts).groupBy("movie_id").agg(
+        F.min(F.when(source == "credits", F.col("event_time"))).alias("credits_at"),
+        F.min(F.when(source == "movies", F.col("event_time"))).alias("movies_at"),
+    )
+    return times.dropna().withColumn("ready_at", F.greatest("credits_at", "movies_at"))
