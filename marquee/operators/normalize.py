@@ -40,8 +40,3 @@ def normalize(df: DataFrame, spec: TableSpec) -> DataFrame:
         staged_name = c.source if c.from_element else c.name
         out.append(convert(F.col(staged_name), types[staged_name], c.to).alias(c.name))
     return staged.select(*out)
-
-
-def normalize_all(bronze: dict[str, DataFrame], specs) -> dict[str, DataFrame]:
-    """Every table of ``specs`` from the bronze DataFrames keyed by source name."""
-    return {s.name: normalize(bronze[s.source], s) for s in specs}

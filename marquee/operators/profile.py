@@ -15,18 +15,6 @@ PROFILE_SCHEMA = T.StructType(
 )
 
 
-def null_rows(df: DataFrame, column: str) -> DataFrame:
-    """Rows where ``column`` is NULL."""
-    return df.filter(F.col(column).isNull())
-
-
-def empty_rows(df: DataFrame, column: str) -> DataFrame:
-    """Rows where ``column`` is exactly ''. White space is not empty; non-text columns have none."""
-    if not isinstance(df.schema[column].dataType, T.StringType):
-        return df.limit(0)
-    return df.filter(F.col(column) == F.lit(""))
-
-
 def _count_exprs(df: DataFrame) -> list[Column]:
     exprs = []
     for i, f in enumerate(df.schema.fields):
