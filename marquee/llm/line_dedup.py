@@ -1,16 +1,16 @@
 """Remove passages that an earlier document, or an earlier part of the same one, already has.
 
-A text is cut into short lines: after a line break or closing mark, before a capitalised
-word, and after LINE_WORDS words. The cuts depend on the words alone, so a passage is cut
-alike wherever it is pasted, also in the middle of a paragraph.
-
-Winnowing picks fingerprints: of every WINDOW consecutive pairs of lines, the pair with the
-least hash. Any passage of WINDOW + 1 lines holds one, wherever it stands. All places of a
-fingerprint are matched with its first place in the corpus, which a map-side minimum finds.
-Each match is extended line by line in both directions, as far as the next fingerprint can
-be; the neighbouring hashes travel with the fingerprint, so no other text is read. Matches
-that touch form a run, and runs of at least ``min_words`` words are deleted. The first
-place is never deleted.
+A passage is a run of ``min_words`` words. Each of its occurrences is compared with the first
+one in the corpus, wherever it stands in its text and whatever surrounds it, and a word goes if
+a later occurrence covers it. The first occurrence stays.
+
+Listing every run of every text would cost a row per word, so most of them are ruled out
+before. Words whose hash ends in zeros are anchors, and the few words from an anchor on are its
+fingerprint. Every copy of a passage holds the same ones, so a passage can only occur twice if
+all its fingerprints do. That leaves the regions around copied text, and stretches without an
+anchor for as long as a passage, which nothing rules out. The runs of a region are cut into
+groups by their hashes. Groups that an earlier place has are copies as a whole, and only the
+others are compared run by run.
 """
 
 from __future__ import annotations
@@ -18,73 +18,112 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.operators.graph import materialize
+from marquee.operators.graph import discard, materialize
 
-LINE_WORDS = 16
-WINDOW = 3
-# The default deletes what repeats for at least fifty words. A passage of that length has at
-# least WINDOW + 1 lines, so none is missed.
+# The default deletes what repeats for at least fifty words.
 MIN_WORDS = 50
+# Words of a fingerprint.
+PRINT_WORDS = 8
+# Words whose hash has these bits at zero are anchors.
+ANCHOR_BITS = 0b111
+# Runs whose hash has these bits at zero begin a group.
+GROUP_BITS = 0b1111
 
-_LINE = r"\s*+\S++(?:(?<![.!?])[^\S\n]++(?!\p{Lu})\S++){0,%d}+\s*+" % (LINE_WORDS - 1)
 
+def word_hashes(text: Column) -> Column:
+    return F.transform(F.regexp_extract_all(text, F.lit(r"\S++"), F.lit(0)), lambda x: F.xxhash64(x))
 
-def lines(text: Column) -> Column:
-    """The text as an array of short lines which, joined, give the text again."""
-    return F.regexp_extract_all(text, F.lit(_LINE), F.lit(0))
 
+def _identified(docs: DataFrame) -> DataFrame:
+    """``row`` tells texts apart that share a doc_id."""
+    return docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
 
-def fingerprints(docs: DataFrame) -> DataFrame:
-    """(print, doc_id, line, b2, b1, a1, a2): chosen pairs of lines and the hashes around them.
 
-    ``line`` counts from 0 and names the first line of the pair.
-    """
-    each = F.transform(lines(F.col("text")), lambda x: F.xxhash64(F.rtrim(x, F.lit(" \t\n\r\f\x0b"))))
-    hashed = computed(docs.select("doc_id", "text"), "h", each).drop("text").filter(F.size("h") > 1)
-    pairs = computed(hashed, "g", F.transform(F.sequence(F.lit(1), F.size("h") - 1), lambda i: F.xxhash64(F.get("h", i - 1), F.get("h", i))))
-
-    def at(i: Column) -> Column:
-        return F.get("g", i)
-
-    def above(i: Column, j: Column, or_equal: bool = False) -> Column:
-        """Hash j is greater than hash i, or lies outside the text."""
-        return F.coalesce(at(j) >= at(i) if or_equal else at(j) > at(i), F.lit(True))
-
-    def least(i: Column) -> Column:
-        left1, left2 = above(i, i - 1), above(i, i - 2)
-        right1, right2 = above(i, i + 1, True), above(i, i + 2, True)
-        return (left1 & (left2 | right1)) | (right1 & right2)
-
-    chosen = pairs.select("doc_id", "h", "g", F.explode(F.filter(F.sequence(F.lit(0), F.size("g") - 1), least)).alias("line"))
-    near = [F.hash(F.get("h", F.col("line") + k)).alias(name) for name, k in (("b2", -2), ("b1", -1), ("a1", 2), ("a2", 3))]
-    outside = F.size("h") - F.col("line")
-    return chosen.select(
-        at(F.col("line")).alias("print"),
-        "doc_id",
-        "line",
-        F.when(F.col("line") > 1, near[0]).alias("b2"),
-        F.when(F.col("line") > 0, near[1]).alias("b1"),
-        F.when(outside > 2, near[2]).alias("a1"),
-        F.when(outside > 3, near[3]).alias("a2"),
-    )
-
-
-def repeats(docs: DataFrame) -> DataFrame:
-    """(doc_id, first, last): lines that match an earlier place, one row per match."""
-    prints = materialize(fingerprints(docs), "fingerprints")
-    first = prints.groupBy("print").agg(F.min(F.struct("doc_id", "line")).alias("p"), F.count("*").alias("n"))
-    # Stored, so that a very common fingerprint can be spread over tasks in the joins.
-    first = materialize(first.filter("n > 1").select("print", "p"), "first")
-    met = materialize(prints.join(first, "print"), "met")
-    at_first = (F.col("doc_id") == F.col("p.doc_id")) & (F.col("line") == F.col("p.line"))
-    around = met.filter(at_first).groupBy("print").agg(F.min(F.struct("b2", "b1", "a1", "a2")).alias("f"))
-    later = met.filter(~at_first).join(around, "print")
-
-    def both(near: str, far: str) -> Column:
-        one, two = F.col(near) == F.col(f"f.{near}"), F.col(far) == F.col(f"f.{far}")
-        return F.when(one & two, 2).when(one, 1).otherwise(0)
+def fingerprints(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """(print, row, k, before, after): the k-th anchor of a text and the places of those next to it.
 
-    return later.select("doc_id", (F.col("line") - both("b1", "b2")).alias("first"), (F.col("line") + 1 + both("a1", "a2")).alias("last"))
+    A stretch in which a passage fits between two anchors counts as one without a fingerprint.
+    Places are numbers of words from 0. The first anchor follows place -1, and the last one
+    comes before the first place that is too near the end for a fingerprint.
+    """
+    n = min(PRINT_WORDS, min_words)
+    longest = min_words - n + 1
+    hashed = computed(_identified(docs), "w", word_hashes(F.col("text"))).select("row", "w").filter(F.size("w") >= min_words)
+    end = F.size("w") - n + 1
+    anchor = lambda i: F.get("w", i).bitwiseAND(ANCHOR_BITS) == 0
+    placed = computed(hashed, "a", F.concat(F.array(F.lit(-1)), F.filter(F.sequence(F.lit(0), end - 1), anchor), F.array(end)))
+    stretch = F.transform("a", lambda x, i: F.when(F.get("a", i + 1) - x > longest, F.array(x, x + 1)).otherwise(F.array(x)))
+    placed = computed(placed, "p", F.flatten(stretch))
+
+    def one(x: Column, i: Column) -> Column:
+        text = F.when(anchor(x), F.xxhash64(*[F.get("w", x + j) for j in range(n)]))
+        return F.struct(text.alias("print"), i.alias("k"), F.get("p", i - 1).alias("before"), F.get("p", i + 1).alias("after"))
+
+    each = placed.select("row", F.explode(F.transform("p", one)).alias("x")).select("x.print", "row", "x.k", "x.before", "x.after")
+    return each.filter("before is not null and after is not null")
+
+
+def regions(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """(row, doc_id, start, w): word hashes of the stretches in which no fingerprint is unique."""
+    prints = materialize(fingerprints(docs, min_words), "fingerprints")
+    # Stored, so that a very common fingerprint can be spread over tasks in the join.
+    common = materialize(prints.groupBy("print").agg(F.count("*").alias("n")).filter("n > 1").select("print"), "common")
+    met = prints.join(common, "print").unionByName(prints.filter("print is null")).groupBy("row").agg(F.array_sort(F.collect_set(F.struct("k", "before", "after"))).alias("m"))
+    met = materialize(met, "met")
+    discard(prints)
+    discard(common)
+    first = F.filter("m", lambda x, i: F.coalesce(F.get("m", i - 1)["k"] != x["k"] - 1, F.lit(True)))
+    last = F.filter("m", lambda x, i: F.coalesce(F.get("m", i + 1)["k"] != x["k"] + 1, F.lit(True)))
+    # From the word after the last unique fingerprint to the last word before the next one ends.
+    n = min(PRINT_WORDS, min_words)
+    spans = F.zip_with(first, last, lambda a, b: F.struct((a["before"] + 1).alias("start"), (b["after"] + n - 1).alias("end")))
+    spans = computed(met, "spans", F.filter(spans, lambda s: s["end"] - s["start"] >= min_words)).filter(F.size("spans") > 0)
+    texts = _identified(docs).join(spans.select("row", "spans"), "row")
+    hashed = computed(texts, "all", word_hashes(F.col("text"))).select("row", "doc_id", "all", F.explode("spans").alias("s"))
+    return hashed.select("row", "doc_id", F.col("s.start").alias("start"), F.slice("all", F.col("s.start") + 1, F.col("s.end") - F.col("s.start")).alias("w"))
+
+
+def groups_of_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """(row, doc_id, start, runs, content): hashes of the runs that start from a place on."""
+    # Hashes of 2, 4, 8 ... words; two of the longest cover a passage.
+    found, n = regions(docs, min_words), 1
+    while n < min_words:
+        step = min(n, min_words - n)
+        pairs = F.transform(F.sequence(F.lit(0), F.size("v") - 1 - step), lambda i: F.xxhash64(F.get("v", i), F.get("v", i + F.lit(step))))
+        found = computed(found.withColumnRenamed("w", "v"), "w", pairs).drop("v")
+        n += step
+    inner = F.filter(F.sequence(F.lit(0), F.size("w") - 1), lambda i: (i > 0) & (F.get("w", i).bitwiseAND(GROUP_BITS) == 0))
+    found = computed(found, "cuts", F.concat(F.array(F.lit(0)), inner, F.array(F.size("w"))))
+
+    def group(k: Column) -> Column:
+        at, end = F.get("cuts", k), F.get("cuts", k + 1)
+        return F.struct((F.col("start") + at).alias("start"), F.transform(F.sequence(at, end - 1), lambda i: F.get("w", i)).alias("runs"))
+
+    each = found.select("row", "doc_id", F.explode(F.transform(F.sequence(F.lit(0), F.size("cuts") - 2), group)).alias("g"))
+    return each.select("row", "doc_id", "g.start", "g.runs", F.xxhash64("g.runs").alias("content"))
+
+
+def repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """(row, spans): structs (start, end) of words, without the one at ``end``, that an earlier place has."""
+    # Also in one text, a passage doesn't overlap with the one it repeats.
+    above = (F.col("p.doc_id") == F.col("doc_id")) & (F.col("p.start") + min_words <= F.col("start"))
+    earlier = F.coalesce((F.col("p.doc_id") < F.col("doc_id")) | above, F.lit(False))
+
+    def with_first(found: DataFrame, key: str) -> DataFrame:
+        first = found.groupBy(key).agg(F.min(F.struct("doc_id", "start")).alias("p"), F.count("*").alias("n")).filter("n > 1").select(key, "p")
+        return found.join(materialize(first, "first"), key, "left")
+
+    groups = materialize(groups_of_runs(docs, min_words), "groups")
+    told = materialize(with_first(groups, "content").select("row", "doc_id", "start", F.size("runs").alias("n"), F.when(~earlier, F.col("runs")).alias("runs")), "told")
+    discard(groups)
+    single = told.filter("runs is not null").select("row", "doc_id", "start", F.posexplode("runs").alias("i", "run"))
+    single = single.select("row", "doc_id", (F.col("start") + F.col("i")).alias("start"), "run")
+    later = with_first(single, "run").filter(earlier).select("row", "start", F.lit(1).alias("n"))
+    found = told.filter("runs is null").select("row", "start", "n").unionByName(later)
+    spans = F.array_sort(F.collect_set(F.struct("start", (F.col("start") + F.col("n") + (min_words - 1)).alias("end"))))
+    spans = materialize(found.groupBy("row").agg(spans.alias("spans")), "spans")
+    discard(told)
+    return spans
 
 
 def computed(df: DataFrame, name: str, value: Column) -> DataFrame:
@@ -99,40 +138,29 @@ def computed(df: DataFrame, name: str, value: Column) -> DataFrame:
 def deduplicate(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """All columns of ``docs``, with repeated passages deleted from ``text``, and n_deleted_words.
 
-    Earlier means a smaller integer ``doc_id``, or further up in the same text; rows that
-    repeat a doc_id are one document to this order, and both keep what they share. Null and
-    empty texts stay as they are. What is left of a text keeps its characters and order.
+    Earlier means a smaller integer ``doc_id``, or further up in the same text. Equal rows are
+    one document to this order, and both keep what they share. Null and empty texts stay as
+    they are. What is left of a text keeps its characters and order.
     """
-    found = repeats(docs.select("doc_id", "text").filter("doc_id is not null and text is not null"))
-    spans = found.groupBy("doc_id").agg(F.collect_set(F.struct("first", "last")).alias("_spans"))
-    marked = docs.join(spans, "doc_id", "left")
-
-    # Matched line numbers in order; a run starts where the number before is missing.
-    numbers = F.array_sort(F.array_distinct(F.flatten(F.transform("_spans", lambda s: F.sequence(s["first"], s["last"])))))
-    marked = computed(marked, "_n", numbers)
-    marked = computed(marked, "_lines", F.when(F.col("_n").isNotNull(), lines(F.col("text"))))
-    starts = F.filter("_n", lambda x, i: F.coalesce(F.get("_n", i - 1) != x - 1, F.lit(True)))
-    ends = F.filter("_n", lambda x, i: F.coalesce(F.get("_n", i + 1) != x + 1, F.lit(True)))
-    runs = F.transform(
-        F.arrays_zip(starts.alias("s"), ends.alias("e")),
-        lambda r: F.struct(r["s"].alias("s"), r["e"].alias("e"), _words(_joined(r["s"], r["e"] + 1)).alias("words")),
-    )
-    marked = computed(computed(marked, "_all", runs), "_runs", F.filter("_all", lambda r: r["words"] >= min_words))
+    found = repeats(docs.select("doc_id", "text").filter("doc_id is not null and text is not null"), min_words)
+    marked = docs.withColumn("_row", F.xxhash64("doc_id", "text")).join(found.toDF("_row", "_spans"), "_row", "left")
+
+    # Spans that touch are one. A later start has a later end.
+    starts = F.filter("_spans", lambda x, i: F.coalesce(F.get("_spans", i - 1)["end"] < x["start"], F.lit(True)))
+    ends = F.filter("_spans", lambda x, i: F.coalesce(F.get("_spans", i + 1)["start"] > x["end"], F.lit(True)))
+    marked = computed(marked, "_runs", F.zip_with(starts, ends, lambda a, b: F.struct(a["start"].alias("s"), b["end"].alias("e"))))
+    marked = computed(marked, "_words", F.when(F.col("_runs").isNotNull(), F.regexp_extract_all("text", F.lit(r"\s*+\S++\s*+"), F.lit(0))))
     kept = F.transform(
         F.sequence(F.lit(0), F.size("_runs")),
-        lambda i: _joined(F.coalesce(F.get("_runs", i - 1)["e"] + 1, F.lit(0)), F.coalesce(F.get("_runs", i)["s"], F.size("_lines"))),
+        lambda i: _joined(F.coalesce(F.get("_runs", i - 1)["e"], F.lit(0)), F.coalesce(F.get("_runs", i)["s"], F.size("_words"))),
     )
-    deleted = F.aggregate("_runs", F.lit(0), lambda total, r: total + r["words"])
-    changed = F.size("_runs") > 0
+    deleted = F.aggregate("_runs", F.lit(0), lambda total, r: total + r["e"] - r["s"])
+    changed = F.col("_runs").isNotNull()
     left = F.struct(F.when(changed, F.array_join(kept, "")).otherwise(F.col("text")).alias("text"), F.when(changed, deleted).otherwise(0).cast("long").alias("n"))
     marked = computed(marked, "_left", left)
     return marked.select(*[F.col("_left.text") if c == "text" else F.col(c) for c in docs.columns], F.col("_left.n").alias("n_deleted_words"))
 
 
 def _joined(start: Column, end: Column) -> Column:
-    """Lines start..end-1 as text."""
-    return F.array_join(F.slice("_lines", start + 1, end - start), "")
-
-
-def _words(text: Column) -> Column:
-    return F.regexp_count(text, F.lit(r"\S++"))
+    """Words start..end-1 as text."""
+    return F.array_join(F.slice("_words", start + 1, end - start), "")

@@ -58,6 +58,26 @@ def test_passages_are_deleted_after_their_first_place(spark):
     assert rows[5].text is None and rows[6].text == ""
 
 
+def test_every_repeated_run_of_fifty_words_goes(spark):
+    """Short passages cut out anywhere, also of text without sentences, against a search of all runs."""
+    rng, docs = random.Random(8), [words(150, s) if s % 2 else words(150, s).lower().replace(".", "") for s in range(200, 212)]
+    for i in range(60):
+        source, at, n = rng.choice(docs[:12]).split(), rng.randrange(90), rng.randint(48, 60)
+        docs.append(f"{words(rng.randint(1, 30), 300 + i)} {' '.join(source[at : at + n])} {words(20, 400 + i)}")
+    docs += ["la " * 49, "la " * 130, docs[3] + " " + docs[3]]
+    first, expected = {}, []
+    for d, text in enumerate(docs):
+        tokens, gone = text.split(), set()
+        for i in range(len(tokens) - 49):
+            e, j = first.setdefault(tuple(tokens[i : i + 50]), (d, i))
+            if e < d or j + 50 <= i:
+                gone.update(range(i, i + 50))
+        expected.append([w for i, w in enumerate(tokens) if i not in gone])
+    rows = {r.doc_id: r for r in line_dedup.deduplicate(frame(spark, docs)).collect()}
+    assert [rows[i].text.split() for i in range(len(docs))] == expected
+    assert all(rows[i].n_deleted_words == len(docs[i].split()) - len(expected[i]) for i in rows)
+
+
 def test_near_duplicates_match_all_pairs(spark):
     rng, docs = random.Random(5), []
     for seed in range(6):
