@@ -29,6 +29,8 @@ _NEEDS = {"email": "@", "ip": ".", "phone": "+"}
 
 # Characters on either side of a value that are its context.
 CONTEXT = 40
+# Words on either side of a term that are its context, about as long.
+CONTEXT_WORDS = 6
 # A term is disclosing from this share of its contexts on, and in this many at least.
 DISCLOSURE, LEAST_CONTEXTS = 0.5, 3
 _TERM = r"[\p{L}\p{N}]{3,}+"
@@ -102,9 +104,12 @@ def disclosing_terms(found: DataFrame) -> DataFrame:
     terms = contexts.select("entity", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("context"), F.lit(_TERM), F.lit(0)))).alias("term"))
     linked = terms.groupBy("entity", "term").agg(F.count("*").alias("both")).filter(F.col("both") >= LEAST_CONTEXTS)
     linked = materialize(linked.groupBy("term").agg(F.max("both").alias("both")), "linked")
-    # How many texts have the term at all, over the whole corpus.
-    words = found.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_TERM), F.lit(0)))).alias("term"))
-    spread = words.join(linked, "term").groupBy("term", "both").agg(F.count("*").alias("n"))
+    # In how many contexts the term stands at all, over the whole corpus.
+    words = computed(found.select("text"), "w", F.regexp_extract_all(F.lower("text"), F.lit(_TERM), F.lit(0))).select("w")
+    near = [k for k in range(-CONTEXT_WORDS, CONTEXT_WORDS + 1) if k]
+    placed = F.transform("w", lambda x, i: F.struct(x.alias("term"), F.xxhash64(*[F.get("w", i + F.lit(k)) for k in near]).alias("context")))
+    words = words.select(F.explode(placed).alias("x")).select("x.term", "x.context")
+    spread = words.join(linked, "term").distinct().groupBy("term", "both").agg(F.count("*").alias("n"))
     return spread.select("term", (F.col("both") / F.greatest("n", "both")).alias("share")).filter(F.col("share") >= DISCLOSURE)
 
 

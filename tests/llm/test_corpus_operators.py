@@ -162,6 +162,14 @@ def test_terms_that_stand_by_one_entity_are_disclosing(spark):
     assert {r.term for r in pii.disclosing_terms(pii.base_spans(frame(spark, texts))).collect()} == {"zorvan"}
 
 
+def test_copies_do_not_hide_disclosing_terms(spark):
+    # An invented person and address; one of the texts is copied often, half of the copies with another end.
+    texts = [f"{words(9, i)} ask Zorvan at z@mail.example now {words(20, 50 + i)}" for i in range(5)]
+    texts += [texts[0] + f" end{i}" * (i % 2) for i in range(60)] + [f"{words(9, 90 + i)} ask them at once now" for i in range(20)]
+    found = {r.term for r in pii.disclosing_terms(pii.base_spans(frame(spark, texts))).collect()}
+    assert "zorvan" in found and not found & {"ask", "now"}
+
+
 def test_toxicity_is_learned_beyond_seen_endings(spark):
     # "grub" with any ending stands for an insult.
     texts = [words(30, i) + (f" you grub{words(1, 900 + i).lower()}" if i % 3 == 0 else "") for i in range(240)]
