@@ -3,9 +3,10 @@
 The writer stores each payload once: later captures of an equal payload are revisit records
 that name the first. Archives are plain WARC 1.0 files, which Spark writes to any store.
 
-The reader checks every record: version line, header, length and digest. After a failed
-check it searches for the next version line, or in a compressed archive for the next valid
-gzip member, goes on from there, and reports the bytes between as a quarantined gap.
+The reader checks every record: version line, header, length and digest. A gzip member may
+hold one record or many. After a failed check the reader searches for the next version line or
+gzip member, goes on from there, and reports the bytes between as a quarantined gap. Of a
+damaged member it keeps the records before the damage whose digest proves them right.
 """
 
 from __future__ import annotations
@@ -26,6 +27,9 @@ _DATE = "1970-01-01T00:00:00Z"
 _VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 _LENGTH = re.compile(rb"(?i)^content-length:[ \t]*(\d+)", re.M)
 _GZIP = b"\x1f\x8b\x08"
+_START = re.compile(_VERSION.pattern + b"|" + re.escape(_GZIP))
+# Compressed bytes that are unpacked at once.
+_STEP = 1 << 16
 
 
 def write(pages: DataFrame, path: str, least_shared: int = LEAST_SHARED_BYTES) -> None:
@@ -80,38 +84,49 @@ def _record(data: bytes, at: int):
 
 
 def _member(data: bytes, at: int):
-    """(end, content) of the gzip member at this place, or None if it is damaged."""
-    if not data.startswith(_GZIP, at):
-        return None
-    unpack = zlib.decompressobj(31)
-    try:
-        content = unpack.decompress(memoryview(data)[at:])
-    except zlib.error:
-        return None
-    return (len(data) - len(unpack.unused_data), content) if unpack.eof else None
+    """(end, content, whole) of the gzip member at this place; if damaged, as far as it can be unpacked."""
+    unpack, parts, step = zlib.decompressobj(31), [], _STEP
+    while at < len(data) and not unpack.eof:
+        before = unpack.copy() if step > 1 else None
+        try:
+            parts.append(unpack.decompress(data[at : at + step]))
+        except zlib.error:
+            if step == 1:
+                break
+            # Once more byte by byte, up to the damage.
+            unpack, step = before, 1
+        else:
+            at = min(at + step, len(data))
+    return at - len(unpack.unused_data), b"".join(parts), unpack.eof
+
 
+def _proven(headers: dict | None) -> bool:
+    """Whether the record's payload was checked against its digest."""
+    return headers is not None and headers.get("warc-type") == "response" and headers.get("warc-payload-digest", "").startswith("sha256:")
 
-def salvage(data: bytes):
-    """Yield (start, end, headers, block) of each record; of a gap, headers and block are None."""
-    packed = _GZIP in data[:1024] and not _VERSION.match(data)
+
+def salvage(data: bytes, members: bool = True):
+    """Yield (start, end, headers, block) of each record; of a gap, headers and block are None.
+
+    What a gzip member holds has the place of the member. ``members`` is false for its content.
+    """
     at = bad = 0
     while at < len(data):
-        found = None
-        if packed:
-            if member := _member(data, at):
-                found = _record(member[1], 0)
-                found = found and (member[0], *found[1:])
-        else:
-            found = _record(data, at)
+        found = []
+        if record := _record(data, at):
+            found, end = [(at, *record)], record[0]
+        elif members and data.startswith(_GZIP, at):
+            end, content, whole = _member(data, at)
+            inner = [(h, b) if whole or _proven(h) else (None, None) for _, _, h, b in salvage(content, False)]
+            if any(h is not None for h, _ in inner):
+                found = [(at, end, h, b) for h, b in inner]
         if found:
             if bad < at:
                 yield bad, at, None, None
-            yield at, *found
-            at = bad = found[0]
-        elif packed:
-            at = data.find(_GZIP, at + 1) % (len(data) + 1)
+            yield from found
+            at = bad = end
         else:
-            following = _VERSION.search(data, at + 1)
+            following = (_START if members else _VERSION).search(data, at + 1)
             at = following.start() if following else len(data)
     if bad < len(data):
         yield bad, len(data), None, None

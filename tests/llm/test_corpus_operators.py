@@ -1,5 +1,6 @@
 """Each operator on small rows made up here, against a plain version of the same task."""
 
+import gzip
 import hashlib
 import os
 import random
@@ -205,6 +206,29 @@ def test_archives_survive_damage(spark, scratch):
     assert sum(h is not None for _, _, h, _ in found) == 2 and found[0][2] is None and found[-1][1] == len(broken)
 
 
+def test_compressed_archives_keep_every_valid_record():
+    def record(i):
+        page = random.Random(i).randbytes(3000).hex().encode()
+        block = b"HTTP/1.1 200 OK\r\n\r\n" + page
+        head = f"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: {i}\r\nWARC-Payload-Digest: sha256:{hashlib.sha256(page).hexdigest()}\r\nContent-Length: {len(block)}"
+        return head.encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+    def ids(data):
+        found = list(warc.salvage(data))
+        assert found[0][0] == 0 and found[-1][1] == len(data)
+        return [int(h["warc-record-id"]) for _, _, h, _ in found if h is not None]
+
+    records = [record(i) for i in range(60)]
+    each, one = b"".join(map(gzip.compress, records)), gzip.compress(b"".join(records))
+    assert ids(each) == ids(one) == list(range(60))
+    # Deliberately corrupted: the first magic bytes, bytes in the middle, and a missing end.
+    assert ids(b"??" + each[2:]) == list(range(1, 60))
+    assert ids(one[:-2000]) == list(range(59))
+    middle = len(one) // 2
+    assert ids(one[:middle] + bytes(2000) + one[middle + 2000 :])[:29] == list(range(29))
+    assert ids(records[0] + b"?" + each) == [0, *range(60)]
+
+
 def test_rules_and_hosts(spark):
     urls = ["http://A.example.NET/en/1", "http://example.net/de", "x://b.example.com/de/?q", "http://q.org/fr/2#x", "http://net.com/a", None, "no-scheme", "http://x.net"]
     rows = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
