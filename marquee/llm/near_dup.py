@@ -20,6 +20,7 @@ a comparison of each with each. Links count only after a comparison of the full
 from __future__ import annotations
 
 import itertools
+import math
 
 import numpy as np
 import pyarrow as pa
@@ -34,9 +35,9 @@ SHINGLE_WORDS = 5
 # Keys per collection and minhashes per key. At similarity 0.85 a pair shares no table with
 # a probability of 0.00015, and at 0.9 below 0.000005.
 KEYS, KEY_HASHES = 10, 3
-# Pairs whose minhashes agree in fewer places than this are not compared in full. Of 60, a
-# pair of similarity 0.85 has fewer with a probability of 0.0001.
-LEAST_AGREEING = 40
+# Pairs whose minhashes agree in few places are not compared in full. A pair just similar
+# enough is left out by that with at most this probability.
+MISSED = 0.0001
 
 
 def shingle_set(hashes: np.ndarray, n: int = SHINGLE_WORDS) -> np.ndarray:
@@ -98,6 +99,16 @@ def tables(sets: DataFrame) -> DataFrame:
     return materialize(entries.join(used, "table"), "tables")
 
 
+def least_agreeing(percent: int) -> int:
+    """The most agreeing minhashes to ask for without missing more than MISSED of the pairs."""
+    n, p, below = 2 * KEYS * KEY_HASHES, percent / 100, 0.0
+    for k in range(n):
+        below += math.comb(n, k) * p**k * (1 - p) ** (n - k)
+        if below > MISSED:
+            return k
+    return n
+
+
 def confirm(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
     agreeing = F.size(F.filter(F.zip_with("least_a", "least_b", lambda x, y: x == y), lambda same: same))
@@ -105,7 +116,7 @@ def confirm(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     one = full.select(F.col("doc_id").alias("a"), F.col("least").alias("least_a"), F.col("shingles").alias("set_a"))
     two = full.select(F.col("doc_id").alias("b"), F.col("least").alias("least_b"), F.col("shingles").alias("set_b"))
     likely = (
-        pairs.join(one.drop("set_a"), "a").join(two.drop("set_b"), "b").filter(agreeing >= LEAST_AGREEING).select("a", "b")
+        pairs.join(one.drop("set_a"), "a").join(two.drop("set_b"), "b").filter(agreeing >= least_agreeing(percent)).select("a", "b")
     )
     both = likely.join(one.drop("least_a"), "a").join(two.drop("least_b"), "b")
     return both.filter(100 * common >= percent * (F.size("set_a") + F.size("set_b") - common)).select("a", "b")

@@ -106,6 +106,14 @@ def test_near_duplicates_match_all_pairs(spark):
     assert got == {i: (len(sets[i]), group[i]) for i in range(len(docs))}
 
 
+def test_pairs_at_the_threshold_are_compared_in_full(spark):
+    """Two sets of similarity 0.8 whose minhashes agree in 39 of 60 places."""
+    rows = [(1, [0] * 60, list(range(90))), (2, [0] * 39 + [1] * 21, list(range(10, 100)))]
+    full = spark.createDataFrame(rows, "doc_id long, least array<long>, shingles array<long>")
+    pairs = spark.createDataFrame([(1, 2)], "a long, b long")
+    assert near_dup.confirm(pairs, full, 80).count() == 1 and near_dup.confirm(pairs, full, 81).count() == 0
+
+
 def test_crowd_below_the_threshold_keeps_its_few_links(spark):
     """Eighty texts of about 0.7 similarity to each other, some of them with a closer one."""
     rng, base, sets = random.Random(3), words(60, 11).split(), []
