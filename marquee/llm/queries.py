@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import bpe, decontaminate, line_dedup, lm_score, near_dup, pii, quality, toxicity, url_filter, warc
+from marquee.llm import bpe, decontaminate, line_dedup, lm_score, near_dup, pii, quality, substring_dedup, toxicity, url_filter, warc
 from marquee.session import run_dir
 
 URL_RULES = [("block", "net", ""), ("allow", "example.net", "en/"), ("block", "example.com", "de/"), ("allow", "org", "fr/")]
@@ -99,3 +99,9 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Counts of every document and whether it is good enough to keep."""
     return quality.verdicts(_table(spark, root, "documents"))
+
+
+def repeated_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the 20-word windows that start earlier in the corpus."""
+    left = substring_dedup.deduplicate(_table(spark, root, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

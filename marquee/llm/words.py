@@ -65,3 +65,39 @@ def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Itera
         held += size
     if start < batch.num_rows:
         yield batch.slice(start)
+
+
+_SPACE = np.isin(np.arange(256), list(b"\t\n\v\f\r "))
+_FACTOR = 0x9E3779B97F4A7C15
+
+
+_known_powers: list[np.ndarray] = []
+
+
+def _powers(length: int) -> list[np.ndarray]:
+    """``length`` powers or more of an odd factor and of its inverse, modulo 2**64."""
+    if not _known_powers or len(_known_powers[0]) < length:
+        _known_powers[:] = [np.cumprod(np.full(length, x, np.uint64)) for x in (_FACTOR, pow(_FACTOR, -1, 2**64))]
+    return _known_powers
+
+
+def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of the words of all texts in a row, and where each text's words begin.
+
+    Works on the column's bytes at once: a word's hash is the sum of its bytes, each times a
+    power of its place in the column, brought back to the word's start. The second array has
+    one entry more than there are texts; null is empty text.
+    """
+    column = column.cast(pa.binary()).fill_null(b"")
+    offsets = np.frombuffer(column.buffers()[1], np.int32)[column.offset : column.offset + len(column) + 1]
+    data = np.frombuffer(column.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
+    offsets = offsets - offsets[0]
+    border = np.zeros(len(data) + 1, bool)
+    border[offsets] = True
+    inside = np.concatenate([[False], ~_SPACE[data], [False]])
+    starts = np.flatnonzero(inside[1:-1] & (border[:-1] | ~inside[:-2]))
+    ends = np.flatnonzero(inside[1:-1] & (border[1:] | ~inside[2:]))
+    up, down = _powers(1 << max(21, len(data).bit_length()))
+    terms = (data + np.uint64(1)) * up[: len(data)]
+    total = np.cumsum(terms)
+    return mix((total[ends] - total[starts] + terms[starts]) * down[starts]), np.searchsorted(starts, offsets)
