@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.words import grams, mix, slices, word_hashes
-from marquee.operators.graph import discard, materialize
+from marquee.operators.graph import materialize
 
 WINDOW_WORDS = 20
 KEY_WORDS = 6
@@ -142,8 +142,13 @@ def _pieces(docs: DataFrame, n: int) -> DataFrame:
 
 
 def _later(rows: DataFrame, *key: str) -> DataFrame:
-    """The rows that are not the first ones with their key."""
-    first = rows.groupBy(*key).agg(F.min(F.struct(*PLACE)).alias("first"))
+    """The rows that are not the first ones with their key.
+
+    The first ones are stored before the join, as Spark can split a crowded key only between
+    two tables that it shuffles.
+    """
+    first = rows.groupBy(*key).agg(F.min(F.struct(*PLACE)).alias("first"), F.count("*").alias("times"))
+    first = materialize(first.filter("times > 1").drop("times"), "first")
     return rows.join(first, [*key]).filter(F.struct(*PLACE) > F.col("first")).select(*PLACE, "n")
 
 
@@ -239,7 +244,7 @@ def deduplicate(docs: DataFrame, n: int = WINDOW_WORDS, doc_id: str = "doc_id",
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(text).alias("copy"), F.col(text).alias("text"))
     pieces = _pieces(docs.filter("doc_id is not null"), n)
     varied = (F.min("content") != F.max("content")).alias("varied")
-    keys = pieces.groupBy("key").agg(F.count("*").alias("times"), varied).filter("times > 1").drop("times")
+    keys = materialize(pieces.groupBy("key").agg(F.count("*").alias("times"), varied).filter("times > 1").drop("times"), "keys")
     pieces = materialize(pieces.join(keys, "key"), "pieces")
 
     firsts = pieces.filter("varied").groupBy("key", "content").agg(F.min(F.struct(*PLACE, "n")).alias("first")).select("key", "first.*")
