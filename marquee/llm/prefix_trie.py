@@ -61,6 +61,39 @@ def _joined_ids(batches):
         yield done()
 
 
+def _single_file(nodes: DataFrame, low: int, high: int) -> int:
+    """The least depth from ``low`` on down to which no two nodes at ``high`` become one."""
+    count = nodes.count()
+    depth = low
+    while depth < high and nodes.select(F.slice("path", 1, depth)).distinct().count() < count:
+        low, depth = depth + 1, (depth + 1 + high) // 2
+    while low < depth:
+        middle = (low + depth) // 2
+        if nodes.select(F.slice("path", 1, middle)).distinct().count() < count:
+            low = middle + 1
+        else:
+            depth = middle
+    return depth
+
+
+def _above(nodes: DataFrame, top: int, depth: int) -> DataFrame:
+    """The nodes at ``depth``, and those above them up to ``top``, which have one child each."""
+    rows = nodes.withColumn("depth", F.explode(F.sequence(F.lit(top).cast("long"), F.lit(depth).cast("long"))))
+    path = F.slice("path", F.lit(1), F.col("depth").cast("int"))
+    once = F.aggregate(F.slice("sizes", F.greatest("depth", F.lit(1)).cast("int"), (depth + 1 - F.col("depth")).cast("int")), F.lit(0).cast("long"), lambda x, y: x + y)
+    return rows.select(
+        *[F.when(F.col("depth") == top, F.slice(c, 1, top)).alias(c) for c in ("path", "sizes")],
+        "conv_id",
+        "depth",
+        "n_convs",
+        F.when(F.col("depth") == depth, F.col("n_children")).otherwise(1).alias("n_children"),
+        F.greatest("n_leaves", F.lit(1)).alias("n_leaves"),
+        (F.col("saved_tokens") + (F.col("n_convs") - 1) * once).alias("saved_tokens"),
+        _node(path).alias("node"),
+        F.when(F.col("depth") > 0, _node(F.slice("path", F.lit(1), F.greatest(F.col("depth") - 1, F.lit(0)).cast("int")))).alias("parent"),
+    )
+
+
 def build(turns: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """One row per node of the trie over ``turns`` (conv_id, turn, role, text).
 
@@ -73,8 +106,9 @@ def build(turns: DataFrame, known: DataFrame | None = None) -> DataFrame:
     Turns are ordered by their number, null first, then by role and a hash of the text; a repeated
     row is a further turn. A null role or text is empty. ``known`` may list further conversations
     by conv_id; those without turns end at the root. Rows without a conv_id take no part, and no
-    conversation at all gives no node. There is one job per level, and the digests of one
-    conversation's turns must fit into a row.
+    conversation at all gives no node. There is one job per level, but levels at which no conversation
+    ends and no nodes meet take one job together, so a few very long conversations cost little.
+    The digests of one conversation's turns must fit into a row.
     """
     spark = turns.sparkSession
     paths = materialize(_paths(turns, known), "paths")
@@ -83,17 +117,22 @@ def build(turns: DataFrame, known: DataFrame | None = None) -> DataFrame:
     none = [F.lit(0).cast("long").alias(c) for c in figures[1:]]
     ended = materialize(ended.select("path", "sizes", "conv_id", "n_convs", *none), "ended")
 
-    levels, left = run_dir(spark, "levels"), None
-    for depth in range(ended.agg(F.max(F.size("path"))).first()[0] or 0, -1, -1):
+    lengths = [r[0] for r in ended.select(F.size("path")).distinct().collect()]
+    levels, left, depth = run_dir(spark, "levels"), None, max(lengths, default=0)
+    while depth >= 0:
         rows = ended.filter(F.size("path") == depth)
         rows = rows if left is None else rows.unionByName(left)
         nodes = rows.groupBy("path").agg(F.any_value("sizes").alias("sizes"), F.min("conv_id").alias("conv_id"), *[F.sum(c).alias(c) for c in figures])
-        repeated = (F.col("n_convs") - 1) * F.coalesce(F.try_element_at("sizes", F.lit(-1)), F.lit(0))
-        nodes = nodes.withColumns({"n_leaves": F.greatest("n_leaves", F.lit(1)), "saved_tokens": F.col("saved_tokens") + repeated})
-        stripped = [F.slice(c, F.lit(1), F.lit(max(0, depth - 1))).alias(c) for c in ("path", "sizes")]
-        parent = F.when(F.lit(depth > 0), _node(stripped[0])).alias("parent")
-        nodes.select("*", F.lit(depth).cast("long").alias("depth"), _node(F.col("path")).alias("node"), parent).write.parquet(f"{levels}/{depth}")
-        left = spark.read.parquet(f"{levels}/{depth}").select(*stripped, "conv_id", "n_convs", F.lit(1).cast("long").alias("n_children"), "n_leaves", "saved_tokens")
+        top, end = depth, max((x for x in lengths if x < depth), default=0)
+        if end < depth - 1:
+            nodes = materialize(nodes, "nodes")
+            top = _single_file(nodes, end + 1, depth)
+        _above(nodes, top, depth).write.parquet(f"{levels}/{depth}")
+        one = F.lit(1).cast("long").alias("n_children")
+        stripped = [F.slice(c, F.lit(1), F.lit(max(0, top - 1))).alias(c) for c in ("path", "sizes")]
+        left = spark.read.parquet(f"{levels}/{depth}").filter(F.col("depth") == top)
+        left = left.select(*stripped, "conv_id", "n_convs", one, "n_leaves", "saved_tokens")
+        depth = top - 1
 
     nodes = spark.read.parquet(f"{levels}/*").drop("path", "sizes")
     parents = nodes.select(F.col("node").alias("parent"), F.col("conv_id").alias("parent_conv_id"))

@@ -68,6 +68,19 @@ def test_trie_counts_shared_prefixes(spark):
     assert prefix_trie.build(turns.limit(0)).collect() == []
 
 
+def test_long_conversations_cost_few_levels(spark):
+    # Two part after 70 of 90 turns, a third has one turn.
+    rows = [(c, t, "user", f"{t}" if t < 70 or t == 80 else f"{c} {t}") for c in (5, 6) for t in range(90)] + [(7, 0, "user", "0")]
+    got = {(r.depth, r.conv_id): tuple(r) for r in prefix_trie.build(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()}
+    assert len(got) == 1 + 70 + 2 * 20
+    saved = sum(len(str(t)) for t in range(70)) + 1
+    assert got[0, 5][2:7] == (None, 3, 1, 2, saved)
+    assert got[1, 5][2:7] == (5, 3, 1, 2, saved)
+    assert got[70, 5][2:7] == (5, 2, 2, 2, 2)
+    assert got[71, 6][2:7] == (5, 1, 1, 1, 0)
+    assert got[90, 6][2:7] == (6, 1, 0, 1, 0)
+
+
 def test_ids_of_a_node_are_hashed_over_batches(spark):
     turns = spark.range(25_000).selectExpr("id conv_id", "0L turn", "'user' role", "'hello' text")
     leaf = prefix_trie.build(turns).filter("depth = 1").first()
