@@ -14,6 +14,7 @@ from marquee.operators.graph import discard, materialize
 from marquee.plans.movies import BRONZE_CREDITS, BRONZE_MOVIES
 from marquee.sources.bronze import table_path
 from marquee.sources.csv_landing import ROWS_PER_FILE, SOURCE_SCHEMAS, bind, rejected, split_records
+from marquee.sources.releases import exists
 from marquee.sources.tables import write_table
 from marquee.streaming.jobs import ANY_AGE, run_available
 
@@ -33,6 +34,31 @@ def received(files: DataFrame) -> DataFrame:
     )
 
 
+def land_files(batch: DataFrame, out: str, batch_id: int) -> None:
+    """Write a batch of files as bronze rows, rejected records and log entries; the log comes last."""
+    files = received(batch)
+    records = materialize(split_records(files), "records")
+    for source, table in TABLES.items():
+        rows = bind(records.filter(F.col("source") == source), SOURCE_SCHEMAS[source])
+        write_table(rows, f"{table_path(out, table)}/batch_id={batch_id}", rows_per_file=ROWS_PER_FILE)
+    write_table(rejected(records), f"{out}/rejected/batch_id={batch_id}")
+    ok = F.col("status") == "ok"
+    counts = records.groupBy("file_id", "source").agg(F.count_if(ok).alias("accepted"), F.count_if(~ok).alias("rejected"))
+    log = files.select("file_id", "source").join(counts, ["file_id", "source"], "left").fillna(0, ["accepted", "rejected"])
+    write_table(log, f"{out}/log/batch_id={batch_id}")
+    discard(records)
+
+
+def each_new_batch(spark: SparkSession, folder: str, checkpoint: str, work, files_per_batch: int = 1000) -> None:
+    """Call ``work(files, batch_id)`` for the files in ``folder``/movies and ``folder``/credits
+    that ``checkpoint`` does not know yet. A folder that does not exist holds no files."""
+    found = [f"{folder}/{source}" for source in TABLES if exists(spark, f"{folder}/{source}")]
+    if found:
+        stream = spark.readStream.format("binaryFile").schema(FILE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+        stream = stream.option("maxFileAge", ANY_AGE).load(f"{folder}/{{movies,credits}}")
+        run_available(stream.writeStream.foreachBatch(work), checkpoint)
+
+
 def ingest_csv_folder(spark: SparkSession, folder: str, out: str, files_per_batch: int = 1000) -> DataFrame:
     """Land the new files in ``folder``/movies and ``folder``/credits; return the log of all files.
 
@@ -41,21 +67,7 @@ def ingest_csv_folder(spark: SparkSession, folder: str, out: str, files_per_batc
     counts) and the table ``log`` (file_id, source, accepted and rejected records). Call it
     again with the same ``out`` to land what has arrived since.
     """
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        files = received(batch)
-        records = materialize(split_records(files), "records")
-        for source, table in TABLES.items():
-            rows = bind(records.filter(F.col("source") == source), SOURCE_SCHEMAS[source])
-            write_table(rows, f"{table_path(out, table)}/batch_id={batch_id}", rows_per_file=ROWS_PER_FILE)
-        write_table(rejected(records), f"{out}/rejected/batch_id={batch_id}")
-        ok = F.col("status") == "ok"
-        counts = records.groupBy("file_id", "source").agg(F.count_if(ok).alias("accepted"), F.count_if(~ok).alias("rejected"))
-        log = files.select("file_id", "source").join(counts, ["file_id", "source"], "left").fillna(0, ["accepted", "rejected"])
-        write_table(log, f"{out}/log/batch_id={batch_id}")
-        discard(records)
-
-    stream = spark.readStream.format("binaryFile").schema(FILE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-    stream = stream.option("maxFileAge", ANY_AGE).load(f"{folder}/{{movies,credits}}")
-    run_available(stream.writeStream.foreachBatch(each), f"{out}/checkpoint")
+    each_new_batch(spark, folder, f"{out}/checkpoint", lambda batch, batch_id: land_files(batch, out, batch_id), files_per_batch)
+    if not exists(spark, f"{out}/log"):
+        return spark.createDataFrame([], LOG_SCHEMA)
     return spark.read.schema(LOG_SCHEMA).parquet(f"{out}/log").select("file_id", "source", "accepted", "rejected")
