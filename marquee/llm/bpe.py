@@ -15,6 +15,7 @@ was cut, and word encodings are remembered within a task.
 
 from __future__ import annotations
 
+import os
 from array import array
 from dataclasses import dataclass
 
@@ -236,6 +237,8 @@ def _read(tokenizer_file: str) -> str:
 def _load(model: str):
     from tokenizers import Tokenizer
 
+    # Tasks fill the cores already, and each thread of the tokenizer keeps memory of its own.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return Tokenizer.from_str(model)
 
 
