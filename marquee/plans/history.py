@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marquee.operators.asof import join_latest
 from marquee.operators.normalize import normalize
 from marquee.operators.ranking import top_k
 from marquee.operators.sequence import previous_in_group
@@ -118,3 +119,10 @@ def weekly_vote_gains(spark: SparkSession, root: str) -> DataFrame:
     before = F.lag("votes").over(Window.partitionBy("movie_id").orderBy("week_start"))
     gains = weekly.withColumn("previous_votes", before).withColumn("gained", F.col("votes") - F.col("previous_votes")).filter("gained > 0")
     return top_k(gains, ["week_start"], "gained", 10).select("week_start", "rank", "movie_id", "votes", "previous_votes", "gained")
+
+
+def credits_point_in_time(spark: SparkSession, root: str) -> DataFrame:
+    """Each credits delivery with the votes and popularity that were known about its title then."""
+    credits = bronze.credits(spark, root).select("movie_id", "event_time")
+    movies = bronze.movies(spark, root).select(F.col("id").alias("movie_id"), "event_time", "vote_count", "popularity")
+    return join_latest(credits, movies, "movie_id", "event_time", ["vote_count", "popularity"])
