@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.json import as_variant, variant_elements_sql
+from marquee.operators.normalize import normalize
 from marquee.plans.movies import BRONZE_CREDITS, CAST, CREW
-from marquee.plans.silver import publish_one
 from marquee.sources import bronze
 from marquee.sources.tables import write_table
 
@@ -58,6 +58,7 @@ def erase(spark: SparkSession, bronze_root: str, people: DataFrame, out: str) ->
     """
     path = bronze.table_path(f"{out}/bronze", BRONZE_CREDITS)
     write_table(without_people(bronze.credits(spark, bronze_root), people), path)
+    kept = bronze.credits(spark, f"{out}/bronze")
     for spec in (CAST, CREW):
-        publish_one(spark, f"{out}/bronze", spec.name, f"{out}/silver")
-    return bronze.credits(spark, f"{out}/bronze")
+        write_table(normalize(kept, spec), f"{out}/silver/{spec.name}")
+    return kept
