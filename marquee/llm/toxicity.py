@@ -1,7 +1,7 @@
 """Toxicity scores learned with weak supervision.
 
-Labelled documents show which words and which word beginnings are telling. The most telling
-ones become voters: a word is a lexicon entry, a beginning is a pattern that also covers
+Labelled documents show which words and which word beginnings are telling. Terms that surely
+mark toxic documents become voters, until they cover the toxic documents of every language: a word is a lexicon entry, a beginning is a pattern that also covers
 endings not seen before. A generative label model estimates how far each voter can be
 trusted and which of them repeat each other, and turns their votes into the probability
 that a document is toxic. A linear classifier learns from these probabilities over a larger
@@ -12,13 +12,13 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm import label_model
@@ -27,10 +27,11 @@ from marquee.operators.graph import materialize
 # Voters, vocabulary and classifier are fitted to about this many labelled documents, chosen
 # by a hash of their id.
 TRAINING_ROWS = 20_000
-VOTERS = 64
 VOCABULARY = 2048
-# A voter speaks on at least this share of the toxic documents.
-VOTER_SHARE = 0.05
+# Voters are added until each toxic training document has this many, if there are such terms.
+VOTERS_EACH = 3
+# A voter's documents are toxic more often than not, at this many standard errors.
+SURENESS = 3.0
 # A term needs this many training documents to be considered.
 LEAST_DOCUMENTS = 4
 # Lengths of the word beginnings that are looked at.
@@ -72,15 +73,50 @@ def _counted(clean: Counter, toxic: Counter) -> pa.RecordBatch:
 
 
 def _present(rows: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """``terms``: those of the vocabulary that each text has."""
+    """``terms``: those of the vocabulary that each text has, and its ``toxic`` label."""
 
     def run(batches):
         known = set(vocabulary)
         for batch in batches:
             found = [list(terms(t) & known) for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.string()))], names=["terms"])
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.string()))], names=["terms"]).append_column("toxic", batch.column("toxic"))
 
-    return rows.select("text").mapInArrow(run, "terms array<string>")
+    return rows.select("text", "toxic").mapInArrow(run, "terms array<string>, toxic int")
+
+
+def _surely(toxic: Column, clean: Column) -> Column:
+    """Lower bound (Wilson's) of the share of toxic documents among those with a term."""
+    n, z = toxic + clean, SURENESS
+    share = toxic / n
+    return (share + z * z / (2 * n) - z * F.sqrt(share * (1 - share) / n + z * z / (4 * n * n))) / (1 + z * z / n)
+
+
+def _choose_voters(precision: dict[str, float], spoken: list[list[str]]) -> dict[str, float]:
+    """Of the candidate terms, most telling first, those that give each document enough voters.
+
+    ``spoken`` lists the candidates in each toxic document. Each step takes the term that speaks
+    on most documents still lacking voters. Words that a voting beginning covers have no own vote.
+    """
+    place = {t: i for i, t in enumerate(precision)}
+    lacking = dict.fromkeys(range(len(spoken)), VOTERS_EACH)
+    where = defaultdict(list)
+    for i, found in enumerate(spoken):
+        for t in found:
+            where[t].append(i)
+    helps = Counter({t: len(rows) for t, rows in where.items()})
+    voters: dict[str, float] = {}
+    while helps:
+        best = max(helps, key=lambda t: (helps[t], -place[t]))
+        if not helps[best]:
+            break
+        voters[best] = precision[best]
+        for i in where[best]:
+            lacking[i] -= 1
+            if lacking[i] == 0:
+                helps.subtract(t for t in spoken[i] if t in helps)
+        for t in [t for t in helps if t == best or (best[-1] == "-" and t.startswith(best[:-1]))]:
+            del helps[t]
+    return voters
 
 
 def train(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> dict[str, float]:
@@ -104,11 +140,10 @@ def train(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS
     telling = _count_terms(rows).filter(F.col("toxic") + F.col("clean") >= LEAST_DOCUMENTS)
     best = telling.select("term", "toxic", "clean", (rate1 / rate0).alias("times"), gain.alias("gain"))
     vocabulary = [r.term for r in best.orderBy(F.desc(F.abs("gain")), "term").limit(VOCABULARY).collect()]
-    voters: dict[str, float] = {}
-    for r in best.filter((F.col("times") >= 20) & (F.col("toxic") >= VOTER_SHARE * size[1])).orderBy(F.desc("gain"), "term").limit(VOCABULARY).collect():
-        # Of terms that begin alike, the most telling one votes.
-        if len(voters) < VOTERS and not any(v[: BEGINNINGS[0]] == r.term[: BEGINNINGS[0]] for v in voters):
-            voters[r.term] = (r.toxic + 0.5) / (r.toxic + r.clean + 1)
+    sure = best.filter(_surely(F.col("toxic"), F.col("clean")) >= 0.5).filter("times >= 20").orderBy(F.desc("gain"), "term").collect()
+    precision = {r.term: (r.toxic + 0.5) / (r.toxic + r.clean + 1) for r in sure}
+    spoken = _present(rows.filter("toxic = 1"), list(precision)).collect()
+    voters = _choose_voters(precision, [r.terms for r in spoken])
     if not voters:
         return {"": math.log(PRIOR / (1 - PRIOR))}
     vocabulary = sorted({*vocabulary, *voters})
@@ -116,14 +151,15 @@ def train(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS
     found = materialize(_present(rows, vocabulary), "terms")
     said = F.array_sort(F.array_intersect("terms", F.array(*map(F.lit, voters))))
     # At most as many patterns as there are training rows.
-    patterns = found.groupBy(said.alias("said")).agg(F.count("*").alias("n")).collect()
-    votes = np.array([[1 if v in r.said else -1 for v in voters] for r in patterns])
-    model = label_model.fit(votes, np.array([r.n for r in patterns], float), PRIOR, np.array(list(voters.values())))
-    known = [(r.said, float(p)) for r, p in zip(patterns, model.posterior(votes), strict=True)]
-    posterior = found.sparkSession.createDataFrame(known, "said array<string>, p double")
+    patterns = found.groupBy(said.alias("said"), "toxic").agg(F.count("*").alias("n")).collect()
+    # The label votes as well, so documents without any voter are not taken for clean ones.
+    votes = np.array([[*(1 if v in r.said else -1 for v in voters), r.toxic] for r in patterns])
+    model = label_model.fit(votes, np.array([r.n for r in patterns], float), PRIOR, np.array([*voters.values(), label_model.TRUST]))
+    known = [(r.said, r.toxic, float(p)) for r, p in zip(patterns, model.posterior(votes), strict=True)]
+    posterior = found.sparkSession.createDataFrame(known, "said array<string>, toxic int, p double")
 
     # A row counts as toxic by its probability, and as clean by the rest.
-    soft = found.withColumn("said", said).join(F.broadcast(posterior), "said")
+    soft = found.withColumn("said", said).join(F.broadcast(posterior), ["said", "toxic"])
     both = soft.select("terms", F.explode(F.array(F.struct(F.lit(1.0).alias("label"), F.col("p").alias("w")), F.struct(F.lit(0.0).alias("label"), (1 - F.col("p")).alias("w")))).alias("x"))
     vectors = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features").setBinary(True).transform(both.select("terms", "x.label", "x.w"))
     fitted = LogisticRegression(weightCol="w", regParam=0.0001, maxIter=30, standardization=False).fit(vectors)
