@@ -1,9 +1,9 @@
 """Quality of documents from rules that vote, combined by a label model.
 
-Each rule looks for one fault and votes against a text that has it. Otherwise it abstains:
-that a text lacks one fault says little about the others. The label model learns from the votes of the whole corpus how far
-each rule can be trusted, so a document is judged by the probability that it is good, and
-one failed rule does not reject it.
+Each rule looks for one fault and votes against a text that has it. Otherwise it abstains: that
+a text lacks one fault says little about the others. The label model learns from the votes of
+the whole corpus how far each rule can be trusted, and a document is judged by the probability
+that it is good. Rules are trusted beforehand, so one failed rule mostly rejects a document.
 """
 
 from __future__ import annotations

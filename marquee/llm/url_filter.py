@@ -3,9 +3,9 @@
 Rules name a host, with all its subdomains, and a path prefix; the longest match decides.
 URLs that a rule decides are labelled examples for the others. The paths of a host form a
 tree. Segments with digits, and positions at which most segments differ, become wildcards,
-so pages of one kind share a template. Branches of a host that go on in the same proportions
-and are blocked alike are merged. A template is rejected when nearly all URLs on it, smoothed
-by the share of the whole host, are blocked; one without a label counts as not blocked.
+so pages of one kind share a template. Branches of a host whose paths go on in the same
+proportions are merged, so labels on one speak for the others. A template is rejected when
+nearly all labelled URLs on it are blocked, smoothed so that few labels decide nothing.
 """
 
 from __future__ import annotations
@@ -15,13 +15,11 @@ from pyspark.sql import functions as F
 
 from marquee.operators.graph import materialize
 
-# Path segments a template tells apart; deeper ones are one wildcard.
-DEPTH = 4
 # A position with more distinct segments than this share of its URLs is variable.
 VARIABLE_SHARE = 0.5
 # Shares of URLs are compared in steps of this size when branches are merged.
 ALIKE = 0.1
-# The host's own share of blocked URLs weighs as much as this many of them.
+# Each template starts with this many labels, half of them blocked.
 SMOOTHING = 5.0
 REJECT_PURITY = 0.9
 
@@ -53,38 +51,43 @@ def rule(rules: list[tuple[str, str, str]]) -> Column:
 def templates(urls: DataFrame) -> DataFrame:
     """(host, raw, purity): the smoothed share of blocked URLs on the template of each path.
 
-    ``urls`` has host, raw (path segments, see ``segments``) and blocked (1, 0 or null).
+    ``urls`` has host, raw (path segments, see ``segments``) and blocked (1, 0 or null). A
+    template without labels has purity 0.5.
     """
-    tree = urls.groupBy("host", "raw").agg(F.count("*").alias("n"), F.coalesce(F.sum("blocked"), F.lit(0)).alias("bad"))
+    tree = urls.groupBy("host", "raw").agg(F.count("*").alias("n"), F.count("blocked").alias("told"), F.coalesce(F.sum("blocked"), F.lit(0)).alias("bad"))
     tree = materialize(tree.withColumn("seg", F.col("raw")), "tree")
-    # From the root down: below one parent, segments that hardly repeat become a wildcard.
-    for i in range(DEPTH):
-        up, here = F.slice("seg", 1, i), F.get("seg", F.lit(i))
+    # From the root down: below one parent, segments that hardly repeat become a wildcard. A
+    # parent with two URLs or fewer is never divided, so the descent ends where no other is left.
+    i = 0
+    while True:
+        up, here, beyond = F.slice("seg", 1, i), F.get("seg", F.lit(i)), F.slice("seg", i + 2, F.size("seg"))
         level = tree.filter(F.size("seg") > i).groupBy("host", up.alias("up"), here.alias("s")).agg(F.sum("n").alias("n"))
-        spread = level.groupBy("host", "up").agg(F.count("*").alias("kinds"), F.sum("n").alias("of"))
-        variable = spread.filter((F.col("of") > 2) & (F.col("kinds") > VARIABLE_SHARE * F.col("of"))).select("host", "up", F.lit(True).alias("variable"))
-        wild = F.concat("up", F.array(F.lit("*")), F.slice("seg", i + 2, DEPTH))
+        spread = level.groupBy("host", "up").agg(F.count("*").alias("kinds"), F.sum("n").alias("of")).filter("of > 2")
+        spread = materialize(spread, "level")
+        if spread.isEmpty():
+            break
+        variable = spread.filter(F.col("kinds") > VARIABLE_SHARE * F.col("of")).select("host", "up", F.lit(True).alias("variable"))
         joined = tree.withColumn("up", up).join(variable, ["host", "up"], "left")
-        general = F.when(F.col("variable") & (F.size("seg") > i), wild).otherwise(F.col("seg"))
-        tree = materialize(joined.select("host", "raw", "n", "bad", general.alias("seg")), "tree")
-    # Branches of a host whose URLs go on in the same proportions, and are blocked alike, merge.
-    first, rest = F.get("seg", F.lit(0)), F.slice("seg", 2, DEPTH)
-    leaf = tree.groupBy("host", first.alias("branch"), rest.alias("rest")).agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
+        general = F.when(F.col("variable") & (F.size("seg") > i), F.concat("up", F.array(F.lit("*")), beyond)).otherwise(F.col("seg"))
+        tree = materialize(joined.select("host", "raw", "n", "told", "bad", general.alias("seg")), "tree")
+        i += 1
+    sums = [F.sum(c).alias(c) for c in ("n", "told", "bad")]
+    # Branches of a host whose URLs go on in the same proportions merge.
+    first, rest = F.get("seg", F.lit(0)), F.slice("seg", 2, F.size("seg"))
+    leaf = tree.groupBy("host", first.alias("branch"), rest.alias("rest")).agg(*sums)
     whole = leaf.groupBy("host", "branch").agg(F.sum("n").alias("of"))
-    shares = [F.round(F.col(c) / F.col(d) / ALIKE).cast("int") for c, d in (("n", "of"), ("bad", "n"))]
-    alike = leaf.join(whole, ["host", "branch"]).groupBy("host", "branch").agg(F.bit_xor(F.xxhash64("rest", *shares)).alias("likeness"))
-    merged = leaf.join(alike, ["host", "branch"])
-    pooled = merged.groupBy("host", "likeness", "rest").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
-    hosts = leaf.groupBy("host").agg((F.sum("bad") / F.sum("n")).alias("usual"))
-    purity = (F.col("bad") + SMOOTHING * F.col("usual")) / (F.col("n") + SMOOTHING)
-    judged = pooled.join(hosts, "host").select("host", "likeness", "rest", purity.alias("purity")).join(alike, ["host", "likeness"])
+    share = F.round(F.col("n") / F.col("of") / ALIKE).cast("int")
+    alike = leaf.join(whole, ["host", "branch"]).groupBy("host", "branch").agg(F.bit_xor(F.xxhash64("rest", share)).alias("likeness"))
+    pooled = leaf.join(alike, ["host", "branch"]).groupBy("host", "likeness", "rest").agg(*sums)
+    purity = (F.col("bad") + SMOOTHING / 2) / (F.col("told") + SMOOTHING)
+    judged = pooled.select("host", "likeness", "rest", purity.alias("purity")).join(alike, ["host", "likeness"])
     leaves = tree.select("host", "raw", first.alias("branch"), rest.alias("rest"))
     return leaves.join(judged, ["host", "branch", "rest"]).select("host", "raw", "purity")
 
 
 def segments(path: Column) -> Column:
-    """The path's first DEPTH segments; those with digits are wildcards."""
-    parts = F.slice(F.split(F.regexp_replace(path, "^/|/$", ""), "/"), 1, DEPTH)
+    """The path's segments; those with digits are wildcards."""
+    parts = F.split(F.regexp_replace(path, "^/|/$", ""), "/")
     return F.transform(parts, lambda s: F.when(s.rlike("[0-9]"), "*").otherwise(s))
 
 
