@@ -4,21 +4,25 @@ Words and word pairs of the training texts are counted exactly, as 64-bit hashes
 what they read first and send each block of the hash range as one packed row, so the counts
 are merged block by block, and a frequent word costs no more than a rare one.
 
-The filter stores a count c as its level, 1 + floor(log2 c): it holds one entry for each
-level up to that. A lookup probes level after level until one is missing; the last one found
-gives the count back within a factor of two. Tasks hold the whole filter, and interpolate the
-pair's relative frequency with that of the word. The filter takes BITS_PER_ENTRY for every
-entry and so grows with the training texts, up to MAX_FILTER_BYTES: from there on, pairs below
-the least level that fits are left to the word's own frequency.
+The filter stores a count as its level, of which there are two for each doubling; counts up to
+three have a level each. It holds one entry for each level up to that of the count. A lookup
+probes level after level until one is missing; the last one found stands for the mean of its
+counts. The words that follow a word therefore have shares that add up to one, but for that
+rounding. Tasks hold the whole filter, and interpolate the pair's relative frequency with that
+of the word. The filter takes BITS_PER_ENTRY for every entry and so grows with the training
+texts, up to MAX_FILTER_BYTES. From there on it holds only the higher levels, and the counts of
+pairs that it doesn't have are looked up.
 
 The unigram baseline is exact at any size. Tasks know the counts of a fixed number of frequent
-words; the other tokens are joined with the counts, block by block.
+words and look up the others. To look up, a task asks once for every distinct key in a slice of
+documents. The questions meet the counts block by block, and the answers meet their slice again.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +39,9 @@ PAIR_WEIGHT = 0.6
 # A task sends its counts on when it holds this many tokens.
 HELD_TOKENS = 6_000_000
 
+# Levels of 64-bit counts.
+MOST_LEVELS = 126
+
 _END, _START = np.uint64(0x5BD1E995A1B2C3D4), np.uint64(0x27D4EB2F165667C5)
 _WORDS, _PAIRS = 0, 1
 _TWIST = np.uint64(0x9E3779B97F4A7C15)
@@ -64,7 +71,15 @@ def _merge(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def _levels(counts: np.ndarray) -> np.ndarray:
-    return np.frexp(counts.astype(float))[1]  # 1 + floor(log2 c)
+    """0 for 0; then a level begins at 1, 2, 3, 4, 6, 8, 12, 16 and so on."""
+    part, exponent = np.frexp(counts.astype(float))
+    return np.where(counts > 1, 2 * (exponent - 1) + (part >= 0.75), counts)
+
+
+def _means(levels: np.ndarray) -> np.ndarray:
+    """The mean of the counts that have a level."""
+    starts = np.array([0, 1, *(2.0 ** (i // 2) * (1 + i % 2 / 2) for i in range(2, MOST_LEVELS + 2))])
+    return ((starts[:-1] + starts[1:] - 1) / 2)[levels]
 
 
 def count(docs: DataFrame, blocks: int) -> DataFrame:
@@ -103,7 +118,7 @@ def count(docs: DataFrame, blocks: int) -> DataFrame:
         keys = np.concatenate([np.frombuffer(x, np.uint64) for x in table["keys"].to_pylist()])
         counts = np.concatenate([np.frombuffer(x, np.uint32) for x in table["counts"].to_pylist()]).astype(np.int64)
         keys, counts = _merge(keys, counts)
-        reach = np.cumsum(np.bincount(_levels(counts), minlength=64)[::-1])[::-1][1:]
+        reach = np.cumsum(np.bincount(_levels(counts), minlength=MOST_LEVELS + 1)[::-1])[::-1][1:]
         row = {"kind": table["kind"][0].as_py(), "block": table["block"][0].as_py(), "keys": keys.tobytes(), "counts": counts.tobytes()}
         return pa.Table.from_pylist([row | {"total": int(counts.sum()), "distinct": len(keys), "levels": reach.tolist()}], schema=full)
 
@@ -142,7 +157,7 @@ class Filter:
 
 def build_filter(counts: DataFrame, blocks: int, max_bytes: int = MAX_FILTER_BYTES) -> Filter:
     """The filter over all counted words and pairs; its segments are built where the counts lie."""
-    reach = np.zeros((2, blocks, 63), np.int64)
+    reach = np.zeros((2, blocks, MOST_LEVELS), np.int64)
     for r in counts.select("kind", "block", "levels").collect():
         reach[r.kind, r.block] = r.levels
     least = [1, 1]
@@ -151,7 +166,7 @@ def build_filter(counts: DataFrame, blocks: int, max_bytes: int = MAX_FILTER_BYT
         """Bits of a segment: enough for the fullest one."""
         return -(-int(reach[kind, :, least[kind] - 1 :].sum(axis=1).max()) * BITS_PER_ENTRY // 64) * 64 or 64
 
-    while least[_PAIRS] < 63 and (size(_WORDS) + size(_PAIRS)) * blocks > max_bytes * 8:
+    while least[_PAIRS] < MOST_LEVELS and (size(_WORDS) + size(_PAIRS)) * blocks > max_bytes * 8:
         least[_PAIRS] += 1
     sizes = [size(_WORDS), size(_PAIRS)]
 
@@ -183,7 +198,7 @@ def _frequent(counts: DataFrame, blocks: int) -> tuple[np.ndarray, np.ndarray]:
         for batch in batches:
             for row in batch.to_pylist():
                 keys, n = np.frombuffer(row["keys"], np.uint64), np.frombuffer(row["counts"], np.int64)
-                best = np.argsort(-n, kind="stable")[: FREQUENT_WORDS // blocks]
+                best = np.argsort(-n, kind="stable")[: max(1, FREQUENT_WORDS // blocks)]
                 yield pa.RecordBatch.from_pydict({"keys": [keys[best].tobytes()], "counts": [n[best].tobytes()]})
 
     rows = counts.filter(F.col("kind") == _WORDS).select("keys", "counts").mapInArrow(top, "keys binary, counts binary").collect()
@@ -192,82 +207,115 @@ def _frequent(counts: DataFrame, blocks: int) -> tuple[np.ndarray, np.ndarray]:
     return keys[order], np.frombuffer(b"".join(r["counts"] for r in rows), np.int64)[order]
 
 
-def score(docs: DataFrame, training: DataFrame) -> DataFrame:
+def _interpolated(pair: np.ndarray, before: np.ndarray, single: np.ndarray) -> np.ndarray:
+    """log10 probabilities of words, by the counts of the pair and of the word before."""
+    share = np.minimum(1.0, np.divide(pair, before, out=np.zeros(len(pair)), where=before > 0))
+    return np.log10(PAIR_WEIGHT * share + (1 - PAIR_WEIGHT) * single)
+
+
+# A slice of documents: sums by document, and for each key asked for its place among the
+# slice's distinct keys, its document and, for pairs, what else its score takes.
+_SLICE = {
+    **dict.fromkeys(("doc_id", "n_tokens", "known"), "long"),
+    **dict.fromkeys(("base", "score"), "double"),
+    **dict.fromkeys(("word_at", "word_doc", "pair_at", "pair_doc"), "int"),
+    **dict.fromkeys(("before", "single"), "double"),
+}
+_ARROW = {"long": pa.int64(), "int": pa.int32(), "double": pa.float64()}
+
+
+def look_up(asked: DataFrame, counts: DataFrame) -> DataFrame:
+    """The counts of the keys that each slice asks for: slice, kind, block, counts (packed)."""
+
+    def answer(table: pa.Table) -> pa.Table:
+        slices_, keys, counts = (table[c].to_pylist() for c in ("slice", "keys", "counts"))
+        have = next((i for i, x in enumerate(slices_) if x is None), None)
+        known = np.frombuffer(keys[have] if have is not None else b"", np.uint64)
+        times = np.frombuffer(counts[have] if have is not None else b"", np.int64)
+        asking = [i for i, x in enumerate(slices_) if x is not None]
+        found = []
+        for i in asking:
+            wanted = np.frombuffer(keys[i], np.uint64)
+            at = np.minimum(np.searchsorted(known, wanted), max(len(known) - 1, 0))
+            found.append((np.where(known[at] == wanted, times[at], 0) if len(known) else np.zeros(len(wanted), np.int64)).tobytes())
+        return table.select(["slice", "kind", "block"]).take(pa.array(asking, pa.int64())).append_column("counts", pa.array(found, pa.binary()))
+
+    stored = counts.select(F.lit(None).cast("long").alias("slice"), "kind", "block", "keys", "counts")
+    every = asked.select("slice", "kind", "block", "keys", F.lit(None).cast("binary").alias("counts")).unionByName(stored)
+    return every.groupBy("kind", "block").applyInArrow(answer, "slice long, kind int, block int, counts binary")
+
+
+def score(docs: DataFrame, training: DataFrame, max_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
     """Per row of ``docs``: doc_id, n_tokens, n_known, train_tokens, base_score and score.
 
     Both scores are log10 probabilities of the whole text, its end included. Null texts are
     empty and consist of the end. If nothing was counted, every token is unknown.
     """
     spark = docs.sparkSession
-    blocks = min(1024, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    blocks = max(2, int(spark.conf.get("spark.sql.shuffle.partitions")))
     counts = materialize(count(training, blocks), "counts")
     total = counts.filter(F.col("kind") == _WORDS).agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
     n, space = total[0], total[0] + 0.5 * (total[1] + 1)
-    shared = spark.sparkContext.broadcast((vars(build_filter(counts, blocks)), *_frequent(counts, blocks)))
-    fields = [("row", pa.int64()), ("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("known", pa.int64()), ("base", pa.float64()), ("score", pa.float64())]
-    schema = pa.schema([*fields, ("block", pa.int32()), ("keys", pa.binary()), ("rows", pa.binary())])
+    shared = spark.sparkContext.broadcast((vars(build_filter(counts, blocks, max_bytes)), *_frequent(counts, blocks)))
+    lists = [(name, pa.list_(_ARROW[kind])) for name, kind in _SLICE.items()]
+    schema = pa.schema([("slice", pa.int64()), ("kind", pa.int32()), ("block", pa.int32()), ("keys", pa.binary()), *lists])
 
     def run(batches):
         held_filter, frequent, times = shared.value
         model = Filter(**held_filter)
-        hashes, row = WordHashes(), TaskContext.get().partitionId() << 33
-        for batch in batches:
-            for part in slices(batch, "text"):
-                each = [_tokens(t, hashes) for t in texts(part, "text")]
-                sizes = np.array([len(t) for t in each])
-                first = np.cumsum(sizes) - sizes
-                tokens = np.concatenate(each)
-                rows = np.repeat(np.arange(row, row + len(each)), sizes)
-
-                at = np.minimum(np.searchsorted(frequent, tokens), max(len(frequent) - 1, 0))
-                held = frequent[at] == tokens if len(frequent) else np.zeros(len(tokens), bool)
-                base = np.where(held, np.log10((times[at] if len(times) else 0) + 0.5) - np.log10(space), 0.0)
-
-                one = model.level(_WORDS, tokens)
-                single = (np.where(one > 0, 1.5 * 2.0 ** (one - 1) - 0.5 * (one == 1), 0) + 0.5) / space
-                before = np.concatenate([[0], one[:-1]])
-                before[first] = model.level(_WORDS, np.array([_END]))[0]  # as many starts as ends
-                two = model.level(_PAIRS, np.concatenate([_pairs(t) for t in each]))
-                ratio = np.where((two > 0) & (before > 0), np.minimum(1.0, 2.0 ** (two - before)), 0.0)
-                logs = np.log10(PAIR_WEIGHT * ratio + (1 - PAIR_WEIGHT) * single)
-
-                sums = [np.add.reduceat(x, first) for x in (held.astype(np.int64), base, logs)]
-                blank = [None] * len(each)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x, t) for x, t in zip([np.arange(row, row + len(each)), part.column("doc_id"), sizes, *sums, blank, blank, blank], schema.types, strict=True)],
-                    schema=schema,
-                )
-                order = np.argsort(tokens[~held])
-                keys, where = tokens[~held][order], rows[~held][order]
+        hashes, number = WordHashes(), TaskContext.get().partitionId() << 33
+        for part in (p for batch in batches for p in slices(batch, "text")):
+            each = [_tokens(t, hashes) for t in texts(part, "text")]
+            sizes = np.array([len(t) for t in each])
+            first = np.cumsum(sizes) - sizes
+            doc = np.repeat(np.arange(len(each)), sizes)
+            tokens, pairs = np.concatenate(each), np.concatenate([_pairs(t) for t in each])
+
+            at = np.minimum(np.searchsorted(frequent, tokens), max(len(frequent) - 1, 0))
+            held = frequent[at] == tokens if len(frequent) else np.zeros(len(tokens), bool)
+            c = np.zeros(len(tokens))
+            c[held] = times[at[held]]
+            base = np.where(held, np.log10((c + 0.5) / space), 0.0)
+
+            c[~held] = _means(model.level(_WORDS, tokens[~held]))
+            before = np.concatenate([[0], c[:-1]])
+            before[first] = c[-1]  # as many starts as ends
+            single = (c + 0.5) / space
+            level = model.level(_PAIRS, pairs)
+            left = (level == 0) & (before > 0) & (model.least[_PAIRS] > 1)
+            logs = np.where(left, 0.0, _interpolated(_means(level), before, single))
+
+            words, word_at = np.unique(tokens[~held], return_inverse=True)
+            others, pair_at = np.unique(pairs[left], return_inverse=True)
+            sums = [np.add.reduceat(x, first) for x in (held.astype(np.int64), base, logs)]
+            row = [part.column("doc_id"), sizes, *sums, word_at, doc[~held], pair_at, doc[left], before[left], single[left]]
+            sliced = [pa.ListArray.from_arrays([0, len(x)], pa.array(x, _ARROW[t])) for x, t in zip(row, _SLICE.values(), strict=True)]
+            blank = [pa.nulls(1, schema.field(name).type) for name in ("kind", "block", "keys")]
+            yield pa.RecordBatch.from_arrays([pa.array([number]), *blank, *sliced], schema=schema)
+            asked = []
+            for kind, keys in ((_WORDS, words), (_PAIRS, others)):
                 ends = _cut(keys, blocks)
                 spans = [(b, s, e) for b, (s, e) in enumerate(zip(ends, ends[1:], strict=False)) if e > s]
-                yield pa.RecordBatch.from_pylist([{"block": b, "keys": keys[s:e].tobytes(), "rows": where[s:e].tobytes()} for b, s, e in spans], schema=schema)
-                row += len(each)
+                asked += [{"slice": number, "kind": kind, "block": b, "keys": keys[s:e].tobytes()} for b, s, e in spans]
+            yield pa.RecordBatch.from_pylist(asked, schema=schema)
+            number += 1
 
-    columns = "row long, doc_id long, n_tokens long, known long, base double, score double, block int, keys binary, rows binary"
+    columns = "slice long, kind int, block int, keys binary, " + ", ".join(f"{c} array<{t}>" for c, t in _SLICE.items())
     found = materialize(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, columns), "scored")
 
-    def look_up(table: pa.Table) -> pa.Table:
-        """Exact counts of the block's tokens, summed by row."""
-        have = {c: table[c].to_pylist() for c in ("keys", "counts", "rows")}
-        known = next((i for i, c in enumerate(have["counts"]) if c is not None), None)
-        keys = np.frombuffer(have["keys"][known] if known is not None else b"", np.uint64)
-        times = np.frombuffer(have["counts"][known] if known is not None else b"", np.int64)
-        asked = [i for i, r in enumerate(have["rows"]) if r is not None]
-        tokens = np.concatenate([np.frombuffer(have["keys"][i], np.uint64) for i in asked] or [np.empty(0, np.uint64)])
-        rows = np.concatenate([np.frombuffer(have["rows"][i], np.int64) for i in asked] or [np.empty(0, np.int64)])
-        at = np.minimum(np.searchsorted(keys, tokens), max(len(keys) - 1, 0))
-        c = np.where(keys[at] == tokens, times[at], 0) if len(keys) else np.zeros(len(tokens), np.int64)
-        ids, place = np.unique(rows, return_inverse=True)
-        base = np.bincount(place, np.log10(c + 0.5) - np.log10(space), len(ids))
-        return pa.table({"row": pa.array(ids, pa.int64()), "known": pa.array(np.bincount(place, c > 0, len(ids)).astype(np.int64)), "base": pa.array(base, pa.float64())})
-
-    asked = found.filter("keys is not null").select("block", "keys", F.lit(None).cast("binary").alias("counts"), "rows")
-    stored = counts.filter(F.col("kind") == _WORDS).select("block", "keys", "counts", F.lit(None).cast("binary").alias("rows"))
-    rare = asked.unionByName(stored).groupBy("block").applyInArrow(look_up, "row long, known long, base double")
-    whole = found.filter("keys is null").select("row", "doc_id", "n_tokens", "known", "base", "score")
-    every = whole.unionByName(rare, allowMissingColumns=True)
-    sums = [F.max("doc_id").alias("doc_id"), F.max("n_tokens").alias("n_tokens"), F.sum("known").alias("n_known")]
-    return every.groupBy("row").agg(*sums, F.sum("base").alias("base_score"), F.max("score").alias("score")).select(
-        "doc_id", "n_tokens", "n_known", F.lit(n).cast("long").alias("train_tokens"), "base_score", "score"
-    )
+    def add_up(table: pa.Table) -> pa.Table:
+        """The documents of one slice, with the counts that it asked for."""
+        whole = table.filter(pc.is_null(table["kind"])).combine_chunks()
+        ids = whole["doc_id"][0].values
+        x = {name: whole[name][0].values.to_numpy(zero_copy_only=False) for name in _SLICE if name != "doc_id"}
+        answers = table.filter(pc.is_valid(table["kind"])).sort_by("block").select(["kind", "counts"]).to_pylist()
+        words, pairs = (np.frombuffer(b"".join(a["counts"] for a in answers if a["kind"] == k), np.int64) for k in (_WORDS, _PAIRS))
+        c, pair = words[x["word_at"]], _means(_levels(pairs[x["pair_at"]]))
+        known = x["known"] + np.bincount(x["word_doc"], c > 0, len(ids)).astype(np.int64)
+        base = x["base"] + np.bincount(x["word_doc"], np.log10((c + 0.5) / space), len(ids))
+        logs = x["score"] + np.bincount(x["pair_doc"], _interpolated(pair, x["before"], x["single"]), len(ids))
+        return pa.table({"doc_id": ids, "n_tokens": x["n_tokens"], "n_known": known, "base_score": base, "score": logs})
+
+    parts = found.filter("kind is null").drop("keys").unionByName(look_up(found.filter("kind is not null"), counts), allowMissingColumns=True)
+    scored = parts.groupBy("slice").applyInArrow(add_up, "doc_id long, n_tokens long, n_known long, base_score double, score double")
+    return scored.select("doc_id", "n_tokens", "n_known", F.lit(n).cast("long").alias("train_tokens"), "base_score", "score")

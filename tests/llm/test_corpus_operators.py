@@ -2,9 +2,11 @@
 
 import gzip
 import hashlib
+import math
 import os
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -194,13 +196,45 @@ def test_baseline_counts_are_exact_and_pairs_help(spark):
     texts = [words(60, i % 20) for i in range(60)] + ODD
     rows = lm_score.score(frame(spark, texts), frame(spark, texts[:40])).collect()
     train = [w for t in texts[:40] for w in [*t.lower().split(), None]]
+    times = Counter(train)
     for r in rows:
         tokens = [*re.findall(rb"[^\x20\x09-\x0D]+", (texts[r.doc_id] or "").encode().lower()), None]
         known = {w.encode() if w else None for w in train}
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(tokens), sum(t in known for t in tokens), len(train))
+        counts = [times[t and t.decode()] for t in tokens]
+        assert r.base_score == pytest.approx(sum(math.log10((c + 0.5) / (len(train) + 0.5 * (len(times) + 1))) for c in counts))
     assert sum(r.score for r in rows if 40 <= r.doc_id < 60) > sum(r.base_score for r in rows if 40 <= r.doc_id < 60)
 
 
+def test_words_are_looked_up_where_the_filter_and_the_frequent_words_end(spark, monkeypatch):
+    docs = frame(spark, [words(120, s) for s in range(30)] + ODD)
+    whole = {r.doc_id: r for r in lm_score.score(docs, docs).collect()}
+    monkeypatch.setattr(lm_score, "FREQUENT_WORDS", 8)
+    small = {r.doc_id: r for r in lm_score.score(docs, docs, max_bytes=64).collect()}
+    for i, r in whole.items():
+        assert (small[i].n_known, small[i].base_score) == (r.n_known, pytest.approx(r.base_score))
+        assert small[i].score == pytest.approx(r.score, rel=0.03)
+
+
+def test_following_words_share_one_and_one_partition_is_enough(spark):
+    """After a word seen seven times with seven followers, all words together have a chance of one."""
+    followers = [f"w{i}" for i in range(7)]
+    training = frame(spark, [f"start {w}" for w in followers])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        asked = frame(spark, ["start", *(f"start {w}" for w in followers), "start start", "start unseen", ""])
+        rows = {r.doc_id: r.score for r in lm_score.score(asked, training).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    # Each text ends: after a word seen once always with the end, after the others never.
+    end = 0.4 * 7.5 / (21 + 0.5 * 10)
+    start = 10 ** rows[0] / end
+    seen = sum(10 ** rows[i] / start / (0.6 + end) for i in range(1, 8))
+    others = 10 ** rows[8] / start / end + 10 ** rows[9] / start / end + end
+    assert seen + others == pytest.approx(1)
+
+
 def test_archives_survive_damage(spark, scratch):
     pages = [(1, "http://a/ b", "<p>" + "x" * 200), (2, None, "<p>" + "x" * 200), (3, "http://c", None), (4, "http://d", "é")]
     path = os.path.join(scratch, "warc")
