@@ -29,12 +29,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.words import WordHashes, grams, mix, texts
-from marquee.operators.graph import link_components, materialize
+from marquee.operators.graph import discard, link_components, materialize
 
 SHINGLE_WORDS = 5
-# Keys per collection and minhashes per key. At similarity 0.85 a pair shares no table with
-# a probability of 0.00015, and at 0.9 below 0.000005.
-KEYS, KEY_HASHES = 10, 3
+# Keys per collection and minhashes per key. A pair shares no table with a probability of
+# 0.0007 at similarity 0.8 and 0.00002 at 0.85; at 0.5 it shares one with 0.22.
+KEYS, KEY_HASHES = 20, 5
 # Pairs whose minhashes agree in few places are not compared in full. A pair just similar
 # enough is left out by that with at most this probability.
 MISSED = 0.0001
@@ -54,49 +54,51 @@ def _sets(batches, doc_id: str, text: str):
 
 
 def signatures(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per document: set size, a 128-bit digest of the set and its minhashes.
+    """Per document: set size, a 128-bit digest of the set, its keys, and a byte of each minhash.
 
-    Null and empty texts have size 0 and no minhashes.
+    Null and empty texts have size 0 and no keys.
     """
-    rng = np.random.default_rng(7)
-    seeds = rng.integers(0, 2**64, (2 * KEYS * KEY_HASHES, 1), dtype=np.uint64)
+    # Shingle hashes are scrambled already, so that a product with an odd number puts them in a new order.
+    factors = np.random.default_rng(7).integers(0, 2**64, (2 * KEYS * KEY_HASHES, 1), dtype=np.uint64) | np.uint64(1)
 
     def run(batches):
         rows = []
         for i, found in _sets(batches, doc_id, text):
             if len(found):
-                parts = [mix(found[k : k + 4096] ^ seeds).min(axis=1) for k in range(0, len(found), 4096)]
-                least = np.minimum.reduce(parts).view(np.int64)
-                rows.append((i, len(found), int(found.sum().view(np.int64)), int(mix(found).sum().view(np.int64)), least))
+                parts = [(found[k : k + 1024] * factors).min(axis=1) for k in range(0, len(found), 1024)]
+                least = np.minimum.reduce(parts)
+                keys = grams(least, KEY_HASHES)[::KEY_HASHES].view(np.int64)
+                digest = int(found.sum().view(np.int64)), int(mix(found).sum().view(np.int64))
+                rows.append((i, len(found), *digest, keys, least.astype(np.uint8).view(np.int8)))
             else:
-                rows.append((i, 0, 0, 0, []))
+                rows.append((i, 0, 0, 0, [], []))
             if len(rows) == 2000:
                 yield _signed(rows)
                 rows = []
         yield _signed(rows)
 
-    return docs.select(doc_id, text).mapInArrow(run, "doc_id long, n_shingles long, sum1 long, sum2 long, least array<long>")
+    return docs.select(doc_id, text).mapInArrow(run, "doc_id long, n_shingles long, sum1 long, sum2 long, keys array<long>, least array<byte>")
 
 
 def _signed(rows) -> pa.RecordBatch:
-    columns = list(zip(*rows, strict=True)) or [[]] * 5
-    kinds = [pa.int64()] * 4 + [pa.list_(pa.int64())]
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names=["doc_id", "n_shingles", "sum1", "sum2", "least"])
+    columns = list(zip(*rows, strict=True)) or [[]] * 6
+    kinds = [pa.int64()] * 4 + [pa.list_(pa.int64()), pa.list_(pa.int8())]
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names=["doc_id", "n_shingles", "sum1", "sum2", "keys", "least"])
 
 
 def tables(sets: DataFrame) -> DataFrame:
     """(table, doc_id) for every table in which the document may meet another one."""
-    first = F.transform(F.sequence(F.lit(0), F.lit(KEYS - 1)), lambda i: F.xxhash64(i, F.slice("least", i * KEY_HASHES + 1, KEY_HASHES)))
-    second = F.transform(
-        F.sequence(F.lit(KEYS), F.lit(2 * KEYS - 1)), lambda i: F.xxhash64(i, F.slice("least", i * KEY_HASHES + 1, KEY_HASHES))
-    )
+    first = F.transform(F.slice("keys", 1, KEYS), lambda key, i: F.xxhash64(i, key))
+    second = F.transform(F.slice("keys", KEYS + 1, KEYS), lambda key, i: F.xxhash64(i, key))
     keys = sets.select("doc_id", F.explode(first).alias("one"))
     shared = keys.groupBy("one").agg(F.count("*").alias("n")).filter("n > 1").select("one")
     met = keys.join(shared, "one").join(sets.select("doc_id", second.alias("other")), "doc_id")
     entries = met.select("doc_id", F.explode(F.transform("other", lambda x: F.xxhash64("one", x))).alias("table"))
     entries = materialize(entries, "tables")
     used = entries.groupBy("table").agg(F.count("*").alias("n")).filter("n > 1").select("table")
-    return materialize(entries.join(used, "table"), "tables")
+    several = materialize(entries.join(used, "table"), "tables")
+    discard(entries)
+    return several
 
 
 def least_agreeing(percent: int) -> int:
@@ -182,7 +184,7 @@ def groups(docs: DataFrame, percent: int = 80, doc_id: str = "doc_id", text: str
     """
     signed = materialize(signatures(docs, doc_id, text), "signed")
     same = ["n_shingles", "sum1", "sum2"]
-    sets = signed.filter("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("doc_id"), F.first("least").alias("least"))
+    sets = signed.filter("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("doc_id"), F.first("keys").alias("keys"), F.first("least").alias("least"))
     sets = materialize(sets, "sets")
     entries = tables(sets)
 
@@ -197,19 +199,24 @@ def groups(docs: DataFrame, percent: int = 80, doc_id: str = "doc_id", text: str
 
     bodies = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     full = wanted.select("doc_id", "least").join(bodies, "doc_id").select("doc_id", "least", "text")
-    full = full.mapInArrow(full_sets, "doc_id long, least array<long>, shingles array<long>")
+    full = full.mapInArrow(full_sets, "doc_id long, least array<byte>, shingles array<long>")
     # Dealt by document once, so that no round moves the sets again.
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     full = full.repartition(parts, "doc_id").persist(StorageLevel.DISK_ONLY)
 
     alone = materialize(wanted.select("doc_id", F.col("doc_id").alias("component")), "labels")
-    label, links = alone, None
+    label, links, live = alone, None, entries
     for turn in itertools.count():
         # A member of the first group in each table, another one each round, against the rest.
-        labelled = entries.join(label, "doc_id")
+        # Tables that hold a single group are done and take no part in later rounds.
+        labelled = live.join(label, "doc_id")
         pivot = F.min(F.struct("component", F.xxhash64("doc_id", F.lit(turn)), "doc_id")).alias("p")
         open_ = labelled.groupBy("table").agg(pivot, F.max("component").alias("hi")).filter("p.component < hi").select("table", "p")
-        met = labelled.join(open_, "table").select(F.col("p.doc_id").alias("a"), F.col("doc_id").alias("b"), "component", "p")
+        rest = materialize(labelled.join(open_, "table"), "live")
+        if turn:
+            discard(live)
+        live = rest.select("table", "doc_id")
+        met = rest.select(F.col("p.doc_id").alias("a"), F.col("doc_id").alias("b"), "component", "p")
         new = materialize(confirm(met.filter("component <> p.component").select("a", "b").distinct(), full, percent), "links")
         if new.isEmpty():
             break

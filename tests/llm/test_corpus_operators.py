@@ -109,8 +109,10 @@ def test_near_duplicates_match_all_pairs(spark):
 
 
 def test_pairs_at_the_threshold_are_compared_in_full(spark):
-    """Two sets of similarity 0.8 whose minhashes agree in 39 of 60 places."""
-    rows = [(1, [0] * 60, list(range(90))), (2, [0] * 39 + [1] * 21, list(range(10, 100)))]
+    """Two sets of similarity 0.8 whose minhashes agree in fewer places than expected, by three deviations."""
+    n = 2 * near_dup.KEYS * near_dup.KEY_HASHES
+    same = math.ceil(0.8 * n - 3 * math.sqrt(0.8 * 0.2 * n))
+    rows = [(1, [0] * n, list(range(90))), (2, [0] * same + [1] * (n - same), list(range(10, 100)))]
     full = spark.createDataFrame(rows, "doc_id long, least array<long>, shingles array<long>")
     pairs = spark.createDataFrame([(1, 2)], "a long, b long")
     assert near_dup.confirm(pairs, full, 80).count() == 1 and near_dup.confirm(pairs, full, 81).count() == 0
