@@ -37,7 +37,9 @@ FREQUENT_WORDS = 1 << 17
 # Weight of the pair's relative frequency against that of the word alone.
 PAIR_WEIGHT = 0.6
 # A task sends its counts on when it holds this many tokens.
-HELD_TOKENS = 6_000_000
+HELD_TOKENS = 3_000_000
+# Tasks score slices of about this many bytes of text.
+SLICE_BYTES = 3 << 20
 
 # Levels of 64-bit counts.
 MOST_LEVELS = 126
@@ -213,12 +215,12 @@ def _interpolated(pair: np.ndarray, before: np.ndarray, single: np.ndarray) -> n
     return np.log10(PAIR_WEIGHT * share + (1 - PAIR_WEIGHT) * single)
 
 
-# A slice of documents: sums by document, and for each key asked for its place among the
-# slice's distinct keys, its document and, for pairs, what else its score takes.
+# A slice of documents: sums by document and how many words and pairs it asks for; for each of
+# these its place among the slice's distinct keys and, for pairs, what else its score takes.
 _SLICE = {
     **dict.fromkeys(("doc_id", "n_tokens", "known"), "long"),
     **dict.fromkeys(("base", "score"), "double"),
-    **dict.fromkeys(("word_at", "word_doc", "pair_at", "pair_doc"), "int"),
+    **dict.fromkeys(("words", "pairs", "word_at", "pair_at"), "int"),
     **dict.fromkeys(("before", "single"), "double"),
 }
 _ARROW = {"long": pa.int64(), "int": pa.int32(), "double": pa.float64()}
@@ -264,11 +266,10 @@ def score(docs: DataFrame, training: DataFrame, max_bytes: int = MAX_FILTER_BYTE
         held_filter, frequent, times = shared.value
         model = Filter(**held_filter)
         hashes, number = WordHashes(), TaskContext.get().partitionId() << 33
-        for part in (p for batch in batches for p in slices(batch, "text")):
+        for part in (p for batch in batches for p in slices(batch, "text", SLICE_BYTES)):
             each = [_tokens(t, hashes) for t in texts(part, "text")]
             sizes = np.array([len(t) for t in each])
             first = np.cumsum(sizes) - sizes
-            doc = np.repeat(np.arange(len(each)), sizes)
             tokens, pairs = np.concatenate(each), np.concatenate([_pairs(t) for t in each])
 
             at = np.minimum(np.searchsorted(frequent, tokens), max(len(frequent) - 1, 0))
@@ -287,8 +288,8 @@ def score(docs: DataFrame, training: DataFrame, max_bytes: int = MAX_FILTER_BYTE
 
             words, word_at = np.unique(tokens[~held], return_inverse=True)
             others, pair_at = np.unique(pairs[left], return_inverse=True)
-            sums = [np.add.reduceat(x, first) for x in (held.astype(np.int64), base, logs)]
-            row = [part.column("doc_id"), sizes, *sums, word_at, doc[~held], pair_at, doc[left], before[left], single[left]]
+            sums = [np.add.reduceat(x, first) for x in (held.astype(np.int64), base, logs, (~held).astype(np.int32), left.astype(np.int32))]
+            row = [part.column("doc_id"), sizes, *sums, word_at, pair_at, before[left], single[left]]
             sliced = [pa.ListArray.from_arrays([0, len(x)], pa.array(x, _ARROW[t])) for x, t in zip(row, _SLICE.values(), strict=True)]
             blank = [pa.nulls(1, schema.field(name).type) for name in ("kind", "block", "keys")]
             yield pa.RecordBatch.from_arrays([pa.array([number]), *blank, *sliced], schema=schema)
@@ -310,10 +311,11 @@ def score(docs: DataFrame, training: DataFrame, max_bytes: int = MAX_FILTER_BYTE
         x = {name: whole[name][0].values.to_numpy(zero_copy_only=False) for name in _SLICE if name != "doc_id"}
         answers = table.filter(pc.is_valid(table["kind"])).sort_by("block").select(["kind", "counts"]).to_pylist()
         words, pairs = (np.frombuffer(b"".join(a["counts"] for a in answers if a["kind"] == k), np.int64) for k in (_WORDS, _PAIRS))
+        word_doc, pair_doc = (np.repeat(np.arange(len(ids)), x[name]) for name in ("words", "pairs"))
         c, pair = words[x["word_at"]], _means(_levels(pairs[x["pair_at"]]))
-        known = x["known"] + np.bincount(x["word_doc"], c > 0, len(ids)).astype(np.int64)
-        base = x["base"] + np.bincount(x["word_doc"], np.log10((c + 0.5) / space), len(ids))
-        logs = x["score"] + np.bincount(x["pair_doc"], _interpolated(pair, x["before"], x["single"]), len(ids))
+        known = x["known"] + np.bincount(word_doc, c > 0, len(ids)).astype(np.int64)
+        base = x["base"] + np.bincount(word_doc, np.log10((c + 0.5) / space), len(ids))
+        logs = x["score"] + np.bincount(pair_doc, _interpolated(pair, x["before"], x["single"]), len(ids))
         return pa.table({"doc_id": ids, "n_tokens": x["n_tokens"], "n_known": known, "base_score": base, "score": logs})
 
     parts = found.filter("kind is null").drop("keys").unionByName(look_up(found.filter("kind is not null"), counts), allowMissingColumns=True)
