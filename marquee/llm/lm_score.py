@@ -258,7 +258,10 @@ def score(docs: DataFrame, training: DataFrame, max_bytes: int = MAX_FILTER_BYTE
     counts = materialize(count(training, blocks), "counts")
     total = counts.filter(F.col("kind") == _WORDS).agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
     n, space = total[0], total[0] + 0.5 * (total[1] + 1)
-    shared = spark.sparkContext.broadcast((vars(build_filter(counts, blocks, max_bytes)), *_frequent(counts, blocks)))
+    held_filter = build_filter(counts, blocks, max_bytes)
+    shared = spark.sparkContext.broadcast((vars(held_filter), *_frequent(counts, blocks)))
+    # Pairs are only asked for if the filter leaves some out.
+    stored = counts if held_filter.least[_PAIRS] > 1 else counts.filter(F.col("kind") == _WORDS)
     lists = [(name, pa.list_(_ARROW[kind])) for name, kind in _SLICE.items()]
     schema = pa.schema([("slice", pa.int64()), ("kind", pa.int32()), ("block", pa.int32()), ("keys", pa.binary()), *lists])
 
@@ -318,6 +321,6 @@ def score(docs: DataFrame, training: DataFrame, max_bytes: int = MAX_FILTER_BYTE
         logs = x["score"] + np.bincount(pair_doc, _interpolated(pair, x["before"], x["single"]), len(ids))
         return pa.table({"doc_id": ids, "n_tokens": x["n_tokens"], "n_known": known, "base_score": base, "score": logs})
 
-    parts = found.filter("kind is null").drop("keys").unionByName(look_up(found.filter("kind is not null"), counts), allowMissingColumns=True)
+    parts = found.filter("kind is null").drop("keys").unionByName(look_up(found.filter("kind is not null"), stored), allowMissingColumns=True)
     scored = parts.groupBy("slice").applyInArrow(add_up, "doc_id long, n_tokens long, n_known long, base_score double, score double")
     return scored.select("doc_id", "n_tokens", "n_known", F.lit(n).cast("long").alias("train_tokens"), "base_score", "score")
