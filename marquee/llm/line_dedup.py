@@ -141,6 +141,7 @@ def deduplicate(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     Earlier means a smaller integer ``doc_id``, or further up in the same text. Equal rows are
     one document to this order, and both keep what they share. Null and empty texts stay as
     they are. What is left of a text keeps its characters and order.
+    A column ``n_deleted_words`` that ``docs`` already has is replaced.
     """
     found = repeats(docs.select("doc_id", "text").filter("doc_id is not null and text is not null"), min_words)
     marked = docs.withColumn("_row", F.xxhash64("doc_id", "text")).join(found.toDF("_row", "_spans"), "_row", "left")
@@ -158,7 +159,7 @@ def deduplicate(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     changed = F.col("_runs").isNotNull()
     left = F.struct(F.when(changed, F.array_join(kept, "")).otherwise(F.col("text")).alias("text"), F.when(changed, deleted).otherwise(0).cast("long").alias("n"))
     marked = computed(marked, "_left", left)
-    return marked.select(*[F.col("_left.text") if c == "text" else F.col(c) for c in docs.columns], F.col("_left.n").alias("n_deleted_words"))
+    return marked.select(*[F.col("_left.text") if c == "text" else F.col(c) for c in docs.columns if c != "n_deleted_words"], F.col("_left.n").alias("n_deleted_words"))
 
 
 def _joined(start: Column, end: Column) -> Column:

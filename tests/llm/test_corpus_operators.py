@@ -61,6 +61,13 @@ def test_passages_are_deleted_after_their_first_place(spark):
     assert rows[5].text is None and rows[6].text == ""
 
 
+def test_deleting_passages_twice_replaces_the_count(spark):
+    once = line_dedup.deduplicate(frame(spark, [words(60, 1), words(60, 1)]))
+    twice = line_dedup.deduplicate(once)
+    assert twice.columns == once.columns
+    assert [r.n_deleted_words for r in twice.select("n_deleted_words").collect()] == [0, 0]
+
+
 def test_every_repeated_run_of_fifty_words_goes(spark):
     """Short passages cut out anywhere, also of text without sentences, against a search of all runs."""
     rng, docs = random.Random(8), [words(150, s) if s % 2 else words(150, s).lower().replace(".", "") for s in range(200, 212)]
