@@ -59,3 +59,17 @@ def test_scd2_intervals_chain(spark, small):
     h = history.movie_history_scd2(spark, small)
     assert h.groupBy("movie_id").agg(F.sum(F.col("is_current").cast("int")).alias("c")).filter("c != 1").count() == 0
     assert h.filter("valid_to is not null and valid_to <= valid_from").count() == 0
+
+
+def test_earlier_deliveries_go_before_any_sort(spark, small):
+    plan = current.latest_credit_rows(spark, small)._jdf.queryExecution().sparkPlan().toString()
+    # Printed from the result down to the scans: the join that drops them lies below each sort aggregate.
+    lines = plan.splitlines()
+    join = next(i for i, line in enumerate(lines) if "ShuffledHashJoin" in line)
+    assert not [line for line in lines[join:] if "SortAggregate" in line]
+
+
+def test_missing_keys_and_times_have_a_latest_row(spark):
+    rows = [(None, None, "a"), (None, 2, "b"), (1, None, "c"), (1, None, "d"), (2, 3, "e"), (2, 3, "e"), (2, 1, "f")]
+    df = spark.createDataFrame(rows, "k int, event_time int, v string")
+    assert set(map(tuple, latest_per_key(df, "k").collect())) == {(None, 2, "b"), (1, None, "d"), (2, 3, "e")}
