@@ -113,9 +113,15 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12) -> Dat
 
     With S_t the sum of rank/W over the people of item t, the weighted inflow of person p
     is sum over p's items of (S_t - rank(p)/W(p)), where W is a person's total link weight.
-    People without links spread their rank evenly, as in the usual dangling-node rule.
-    Iterates until the L1 change of the rank vector falls below ``tol``.
+    People without links spread their rank evenly, as in the usual dangling-node rule. They all
+    have one rank, which follows from their number, and every other rank starts from it.
+
+    Links count the same in both directions, so Chebyshev's iteration applies: each round moves
+    beyond the plain step by a factor known beforehand, which takes about a third of the rounds.
+    Iterates until a plain step changes the ranks by less than ``tol`` in sum. The edges are kept
+    by person and by item, so rounds shuffle sums only.
     """
+    spark = edges.sparkSession
     size = edges.groupBy("item").agg(F.count(F.lit(1)).alias("d"))
     people = (
         edges.join(size, "item")
@@ -123,36 +129,32 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12) -> Dat
         .agg(F.sum(F.col("d") - 1).alias("w"), F.count(F.lit(1)).alias("k"))
     )
     people = materialize(people, "pagerank")
-    n = people.count()
+    n, alone = people.agg(F.count(F.lit(1)), F.count_if(F.col("w") == 0)).first()
     if n == 0:
         return people.select("person", F.lit(0.0).alias("rank"))
-    ranks = people.select("person", "w", "k", F.lit(1.0 / n).alias("rank"))
-    dangling = ranks.filter(F.col("w") == 0).agg(F.sum("rank")).first()[0] or 0.0
-    held = None
-    while True:
-        c = ranks.select("person", F.when(F.col("w") > 0, F.col("rank") / F.col("w")).otherwise(0.0).alias("c"))
-        s_item = edges.join(c, "person").groupBy("item").agg(F.sum("c").alias("s"))
-        inflow = edges.join(s_item, "item").groupBy("person").agg(F.sum("s").alias("s"))
-        new = (
-            ranks.join(inflow, "person", "left")
-            .join(c, "person")
-            .select(
-                "person",
-                "w",
-                "k",
-                "rank",
-                (
-                    F.lit((1 - damping) / n)
-                    + F.lit(damping) * (F.coalesce("s", F.lit(0.0)) - F.col("k") * F.col("c") + F.lit(dangling / n))
-                ).alias("new"),
-            )
-        )
-        new = materialize(new, "pagerank")
-        stats = new.agg(F.sum(F.abs(F.col("new") - F.col("rank"))).alias("delta"), F.sum(F.when(F.col("w") == 0, F.col("new"))).alias("dang")).first()
+    least = (1 - damping) / (n - damping * alone)
+    unlinked = people.filter("w = 0").select("person", F.lit(least).alias("rank"))
+    if n == alone:
+        return unlinked
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    by_person, by_item = (edges.repartition(parts, key).persist() for key in ("person", "item"))
+    ranks = people.filter("w > 0").select("person", "w", "k", F.lit(1.0 / n).alias("rank"), F.lit(0.0).alias("before"))
+    held, factor = None, 1.0
+    for done in itertools.count(1):
+        c = ranks.select("person", (F.col("rank") / F.col("w")).alias("c"))
+        s_item = by_person.join(c, "person").groupBy("item").agg(F.sum("c").alias("s"))
+        inflow = by_item.join(s_item, "item").groupBy("person").agg(F.sum("s").alias("s"))
+        step = F.lit(least) + F.lit(damping) * (F.col("s") - F.col("k") * F.col("rank") / F.col("w"))
+        new = ranks.join(inflow, "person").select("person", "w", "k", "rank", "before", step.alias("step"))
+        beyond = F.col("before") + F.lit(factor) * (F.col("step") - F.col("before"))
+        new = materialize(new.select("person", "w", "k", "rank", "step", beyond.alias("next")), "pagerank")
+        delta = new.agg(F.sum(F.abs(F.col("step") - F.col("rank")))).first()[0]
         if held is not None:
             discard(held)
-        held, ranks = new, new.select("person", "w", "k", F.col("new").alias("rank"))
-        dangling = stats["dang"] or 0.0
-        if stats["delta"] < tol:
+        held, ranks = new, new.select("person", "w", "k", F.col("next").alias("rank"), F.col("rank").alias("before"))
+        if delta < tol:
             break
-    return ranks.select("person", "rank")
+        factor = 1 / (1 - damping**2 * (factor / 4 if done > 1 else 1 / 2))
+    by_person.unpersist()
+    by_item.unpersist()
+    return new.select("person", F.col("step").alias("rank")).unionByName(unlinked)

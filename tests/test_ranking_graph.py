@@ -96,6 +96,18 @@ def test_pagerank_fixed_point(spark):
         assert abs(got[p] - r[ix[p]]) <= 1e-6 * r[ix[p]]
 
 
+def test_pagerank_takes_few_rounds(spark, monkeypatch):
+    from marquee.operators import graph
+
+    written = []
+    keep = graph.materialize
+    monkeypatch.setattr(graph, "materialize", lambda df, label: written.append(label) or keep(df, label))
+    # A chain of people, which plain steps take over a hundred rounds to settle.
+    ranks = pagerank(_edges(spark, [(i + j, i) for i in range(12) for j in (0, 1)] + [(99, 99)]))
+    assert abs(sum(r["rank"] for r in ranks.collect()) - 1) < 1e-9
+    assert len(written) < 70
+
+
 def test_co_occurrence_matches_pairs(spark):
     people, adj = _py_costar()
     t = spark.createDataFrame(EDGES, "person bigint, movie_id bigint")
