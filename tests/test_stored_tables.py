@@ -16,6 +16,7 @@ from marquee.plans.erasure import without_people
 from marquee.plans.movies import BRONZE_CREDITS_SCHEMA
 from marquee.plans.silver import silver_frames
 from marquee.sources import bronze
+from marquee.sources import compaction
 from marquee.sources.compaction import compact, file_ranges
 from marquee.sources.releases import read_released, release
 
@@ -87,6 +88,20 @@ def test_compacted_files_are_full_and_in_order(spark, folder, scratch, rows_per_
     assert now.exceptAll(rows).isEmpty() and now.count() == n
 
 
+def test_only_keys_are_sorted_before_rows_are_placed(spark, scratch, monkeypatch):
+    """Thirty equal deliveries of one title fill several files, and no JSON cell is stored on the way."""
+    t, stored = datetime(2026, 1, 1), []
+    rows = [(7, "A", "[]", "[]", t)] * 30 + [(i, None, None, f"[{i}]", t) for i in range(12)]
+    spark.createDataFrame(rows, BRONZE_CREDITS_SCHEMA).write.option("maxRecordsPerFile", 4).parquet(f"{scratch}/credits/part=1")
+    release(spark, scratch, [1])
+    delete = compaction.delete_dir
+    monkeypatch.setattr(compaction, "delete_dir", lambda s, path: (stored.append(s.read.parquet(path).schema.simpleString()), delete(s, path)))
+    new = compact(spark, scratch, "credits", BRONZE_CREDITS_SCHEMA, ["movie_id", "event_time"], 5)
+    assert [r.row_count for r in file_ranges(new, "movie_id").orderBy("file_number").collect()] == [5] * 8 + [2]
+    assert Counter(map(tuple, new.collect())) == Counter(rows)
+    assert stored and not any("crew" in s for s in stored)
+
+
 def latest(records, row):
     """The record known at the time of a credits row, by looking at all of its title."""
     low = float("-inf")
