@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.functions.json import as_variant, variant_elements_sql
+from marquee.functions.json import as_variant
 from marquee.operators.normalize import normalize
 from marquee.plans.movies import BRONZE_CREDITS, CAST, CREW
 from marquee.sources import bronze
@@ -13,12 +13,11 @@ from marquee.sources.tables import write_table
 
 CELLS = ("cast", "crew")
 # Ids are compared as numbers, whether sent as a number or as quoted text.
-_ID = "try_cast(try_variant_get(e, '$.id', 'string') as decimal(38, 9))"
-
-
-def _parsed(rows: DataFrame, cell: str) -> DataFrame:
-    """Adds ``_items``, the elements of a JSON cell; NULL if it is no valid array or object."""
-    return rows.withColumn("_v", as_variant(F.col(cell))).withColumn("_items", F.expr(variant_elements_sql("_v"))).drop("_v")
+_NUMBER = "decimal(38, 9)"
+_ID = f"try_cast(try_variant_get(e, '$.id', 'string') as {_NUMBER})"
+# Ids of all elements, read without a copy of each element.
+_IDS = "coalesce(try_variant_get(v, '$', 'array<struct<id: string>>'), array(try_variant_get(v, '$', 'struct<id: string>'))).id"
+_ITEMS = "coalesce(try_variant_get(_v, '$', 'array<variant>'), array(_v))"
 
 
 def _digest(cell: str) -> Column:
@@ -26,9 +25,10 @@ def _digest(cell: str) -> Column:
 
 
 def people_in(rows: DataFrame, cell: str) -> DataFrame:
-    """(cell digest, person_id): the people that each text of a JSON cell names."""
-    ids = F.expr(f"array_distinct(transform(_items, e -> {_ID}))")
-    return _parsed(rows.select(cell), cell).select(_digest(cell).alias("_cell"), F.explode(ids).alias("person_id")).distinct()
+    """(cell digest, person_id): the people that each JSON cell names, once per cell."""
+    # Generated columns are worked out once per cell, not once per person.
+    parsed = rows.select(F.explode(F.array(F.struct(_digest(cell).alias("_cell"), as_variant(F.col(cell)).alias("v")))).alias("c")).select("c._cell", "c.v")
+    return parsed.select("_cell", F.explode(F.array_distinct(F.expr(_IDS))).alias("id")).select("_cell", F.col("id").try_cast(_NUMBER).alias("person_id"))
 
 
 def without_people(credits: DataFrame, people: DataFrame) -> DataFrame:
@@ -39,13 +39,15 @@ def without_people(credits: DataFrame, people: DataFrame) -> DataFrame:
     object cannot be searched, so it becomes NULL. No row is dropped, and erasing again changes
     nothing.
     """
-    asked = people.select(F.col("person_id").cast("decimal(38, 9)")).distinct()
+    asked = people.select(F.col("person_id").cast(_NUMBER)).distinct()
     out = credits
     for cell in CELLS:
         found = people_in(credits, cell).join(asked, "person_id").groupBy("_cell").agg(F.collect_set("person_id").alias("_gone"))
-        rows = _parsed(out, cell).withColumn("_cell", _digest(cell)).join(found, "_cell", "left")
-        left = F.to_json(F.expr(f"filter(_items, e -> not coalesce(array_contains(_gone, {_ID}), false))"))
-        kept = F.when(F.col("_items").isNotNull(), F.when(F.col("_gone").isNull(), F.col(cell)).otherwise(left))
+        # Parsed after the join, so that only the text is shuffled.
+        rows = out.withColumn("_cell", _digest(cell)).join(found, "_cell", "left").select("*", F.explode(F.array(as_variant(F.col(cell)))).alias("_v"))
+        left = F.to_json(F.expr(f"filter({_ITEMS}, e -> not coalesce(array_contains(_gone, {_ID}), false))"))
+        searched = F.col("_v").isNotNull() & F.col(cell).rlike(r"^\s*[\[{]")
+        kept = F.when(searched, F.when(F.col("_gone").isNull(), F.col(cell)).otherwise(left))
         out = rows.withColumn(cell, kept).select(*credits.columns)
     return out
 

@@ -12,7 +12,7 @@ from marquee.operators.asof import join_latest
 from marquee.operators.compare import compare_tables
 from marquee.plans import history, profile_history, release_check
 from marquee.plans.batch import daily_batch_run
-from marquee.plans.erasure import without_people
+from marquee.plans.erasure import people_in, without_people
 from marquee.plans.movies import BRONZE_CREDITS_SCHEMA
 from marquee.plans.silver import silver_frames
 from marquee.sources import bronze
@@ -102,6 +102,14 @@ def test_only_keys_are_sorted_before_rows_are_placed(spark, scratch, monkeypatch
     assert stored and not any("crew" in s for s in stored)
 
 
+def test_people_are_listed_without_a_digest_for_each(spark):
+    rows = spark.createDataFrame([('[{"id": 1}, {"id": "1"}, {"id": "2.0"}, 3]',), ('{"id": 4}',), ("[",)], "cast string")
+    found = people_in(rows, "cast")
+    assert {int(r.person_id) for r in found.collect() if r.person_id is not None} == {1, 2, 4}
+    top = found._jdf.queryExecution().optimizedPlan().toString().splitlines()[:2]
+    assert not any("sha2" in line for line in top)
+
+
 def latest(records, row):
     """The record known at the time of a credits row, by looking at all of its title."""
     low = float("-inf")
