@@ -7,7 +7,9 @@ Locality-sensitive hashing needs many tables to miss no similar pair, and each t
 a key of several minhashes. Here two small collections of T short keys each are computed,
 and table (i, j) uses key i of the first with key j of the second: T * T tables from 2 * T
 keys. A pair meets in some table when it shares a key in both collections, so documents
-whose keys in the first collection are all unique never enter the tables.
+whose keys in the first collection are all unique never enter the tables. A first key that very many
+documents share is one table by itself: split by the second keys, it would list each of them in T
+tables, and they would still be crowded.
 
 Documents with equal sets are one from the start. In every table a pivot gathers the
 documents similar to it, so a large group of copies costs one comparison per member and
@@ -35,6 +37,8 @@ SHINGLE_WORDS = 5
 # Keys per collection and minhashes per key. A pair shares no table with a probability of
 # 0.0007 at similarity 0.8 and 0.00002 at 0.85; at 0.5 it shares one with 0.22.
 KEYS, KEY_HASHES = 20, 5
+# A key that more documents share is one table by itself.
+CROWD = 40
 # Pairs whose minhashes agree in few places are not compared in full. A pair just similar
 # enough is left out by that with at most this probability.
 MISSED = 0.0001
@@ -91,13 +95,16 @@ def tables(sets: DataFrame) -> DataFrame:
     first = F.transform(F.slice("keys", 1, KEYS), lambda key, i: F.xxhash64(i, key))
     second = F.transform(F.slice("keys", KEYS + 1, KEYS), lambda key, i: F.xxhash64(i, key))
     keys = sets.select("doc_id", F.explode(first).alias("one"))
-    shared = keys.groupBy("one").agg(F.count("*").alias("n")).filter("n > 1").select("one")
-    met = keys.join(shared, "one").join(sets.select("doc_id", second.alias("other")), "doc_id")
+    shared = keys.groupBy("one").agg(F.count("*").alias("n")).filter("n > 1")
+    keys = materialize(keys.join(shared, "one"), "keys")
+    met = keys.filter(F.col("n") <= CROWD).join(sets.select("doc_id", second.alias("other")), "doc_id")
     entries = met.select("doc_id", F.explode(F.transform("other", lambda x: F.xxhash64("one", x))).alias("table"))
     entries = materialize(entries, "tables")
     used = entries.groupBy("table").agg(F.count("*").alias("n")).filter("n > 1").select("table")
-    several = materialize(entries.join(used, "table"), "tables")
+    crowded = keys.filter(F.col("n") > CROWD).select("one", "doc_id")
+    several = materialize(entries.join(used, "table").union(crowded), "tables")
     discard(entries)
+    discard(keys)
     return several
 
 

@@ -115,6 +115,14 @@ def test_near_duplicates_match_all_pairs(spark):
     assert got == {i: (len(sets[i]), group[i]) for i in range(len(docs))}
 
 
+def test_crowded_keys_are_not_split_into_more_tables(spark):
+    """Documents that all share their first keys enter one table for each of these, not one for each pair of keys."""
+    n, keys = 3 * near_dup.CROWD, near_dup.KEYS
+    rows = [(i, list(range(2 * keys))) for i in range(n)] + [(n + i, [100 + k for k in range(2 * keys)]) for i in range(2)]
+    found = near_dup.tables(spark.createDataFrame(rows, "doc_id long, keys array<long>")).groupBy("doc_id").count().collect()
+    assert {r.doc_id: r["count"] for r in found} == {i: keys if i < n else keys * keys for i in range(n + 2)}
+
+
 def test_pairs_at_the_threshold_are_compared_in_full(spark):
     """Two sets of similarity 0.8 whose minhashes agree in fewer places than expected, by three deviations."""
     n = 2 * near_dup.KEYS * near_dup.KEY_HASHES
