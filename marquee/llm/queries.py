@@ -81,7 +81,7 @@ def text_probability(spark: SparkSession, root: str) -> DataFrame:
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     """Archive all pages as WARC and report each record as it is read back."""
     path = run_dir(spark, "warc")
-    warc.write(_table(spark, root, "pages"), path)
+    warc.write(_table(spark, root, "pages"), path, compression="gzip")
     records = warc.read(spark, path).filter("type <> 'gap'")
 
     def page(c: str) -> Column:

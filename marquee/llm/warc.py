@@ -1,7 +1,8 @@
 """Write WARC archives and read them back, also damaged ones.
 
 The writer stores each payload once: later captures of an equal payload are revisit records
-that name the first. Archives are plain WARC 1.0 files, which Spark writes to any store.
+that name the first. Archives are WARC 1.0 files, plain or as one gzip member each, which Spark
+writes to any store.
 
 The reader checks every record: version line, header, length and digest. A gzip member may
 hold one record or many. After a failed check the reader searches for the next version line or
@@ -32,10 +33,12 @@ _START = re.compile(_VERSION.pattern + b"|" + re.escape(_GZIP))
 _STEP = 1 << 16
 
 
-def write(pages: DataFrame, path: str, least_shared: int = LEAST_SHARED_BYTES) -> None:
+def write(pages: DataFrame, path: str, least_shared: int = LEAST_SHARED_BYTES, compression: str = "none") -> None:
     """Write one record per row of (page_id, url, html); null html is an empty payload.
 
     Of equal payloads the smallest page_id is stored. Rows that repeat it are stored again.
+    With ``compression`` "gzip" archives take a fraction of the space, but of a damaged file only
+    the records before the damage can be read.
     """
     payload = F.coalesce("html", F.lit(""))
     rows = pages.select("page_id", F.regexp_replace(F.coalesce("url", F.lit("")), r"[\x00-\x20]", "%20").alias("url"), payload.alias("payload"))
@@ -59,7 +62,7 @@ def write(pages: DataFrame, path: str, least_shared: int = LEAST_SHARED_BYTES) -
     }
     header = F.concat_ws(_EOL, F.lit("WARC/1.0"), *[F.concat(F.lit(f"{k}: "), v) for k, v in names.items()])
     record = F.concat(header, F.lit(_EOL * 2), block)
-    rows.select(record.alias("value")).write.option("lineSep", _EOL * 2).option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+    rows.select(record.alias("value")).write.option("lineSep", _EOL * 2).option("maxRecordsPerFile", RECORDS_PER_FILE).text(path, compression)
 
 
 def _record(data: bytes, at: int):

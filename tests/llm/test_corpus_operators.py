@@ -265,6 +265,18 @@ def test_archives_survive_damage(spark, scratch):
     assert sum(h is not None for _, _, h, _ in found) == 2 and found[0][2] is None and found[-1][1] == len(broken)
 
 
+def test_written_archives_can_be_compressed(spark, scratch):
+    pages = spark.createDataFrame([(i, f"http://a/{i}", f"<p>{i % 40} é" + "x" * 2000) for i in range(50)], "page_id long, url string, html string")
+    found = {}
+    for kind in ("none", "gzip"):
+        path = os.path.join(scratch, kind)
+        warc.write(pages, path, compression=kind)
+        rows = warc.read(spark, path).drop("file", "start", "end").collect()
+        found[kind] = sorted(rows, key=lambda r: r.record_id), sum(os.path.getsize(os.path.join(path, f)) for f in os.listdir(path))
+    assert found["gzip"][0] == found["none"][0] and len(found["gzip"][0]) == 50
+    assert found["gzip"][1] * 4 < found["none"][1]
+
+
 def test_compressed_archives_keep_every_valid_record():
     def record(i):
         page = random.Random(i).randbytes(3000).hex().encode()
