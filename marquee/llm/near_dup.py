@@ -30,7 +30,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.words import WordHashes, grams, mix, texts
+from marquee.llm.words import WordHashes, grams, mix, slices, texts
 from marquee.operators.graph import discard, link_components, materialize
 
 SHINGLE_WORDS = 5
@@ -51,7 +51,7 @@ def shingle_set(hashes: np.ndarray, n: int = SHINGLE_WORDS) -> np.ndarray:
 
 def _sets(batches, doc_id: str, text: str):
     words = WordHashes()
-    for batch in batches:
+    for batch in (part for whole in batches for part in slices(whole, text)):
         ids = batch.column(doc_id).to_pylist()
         for i, body in zip(ids, texts(batch, text), strict=True):
             yield i, shingle_set(words.array(body.lower().split()))
@@ -199,8 +199,8 @@ def groups(docs: DataFrame, percent: int = 80, doc_id: str = "doc_id", text: str
     wanted = entries.select("doc_id").distinct().join(sets, "doc_id")
 
     def full_sets(batches):
-        for batch in batches:
-            words = WordHashes()
+        words = WordHashes()
+        for batch in (part for whole in batches for part in slices(whole, "text")):
             found = [shingle_set(words.array(x.lower().split())).view(np.int64) for x in texts(batch, "text")]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(found, pa.list_(pa.int64()))], names=["doc_id", "least", "shingles"])
 

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm import label_model
+from marquee.llm.words import slices
 from marquee.operators.graph import materialize
 
 # Voters, vocabulary and classifier are fitted to about this many labelled documents, chosen
@@ -172,7 +173,7 @@ def score(docs: DataFrame, weights: dict[str, float]) -> DataFrame:
     def run(batches):
         weight_of, constant = dict(weights), weights[""]
         shares: dict[str, tuple[str, ...]] = {}
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, "text")):
             out = []
             for text in batch.column("text").to_pylist():
                 have: set[str] = set()

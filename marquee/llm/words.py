@@ -13,7 +13,7 @@ import pyarrow as pa
 import xxhash
 
 # A task forgets its cached word hashes beyond this many and starts again.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 100_000
 
 # Slices of a batch that are worked on together hold about this many bytes of text.
 SLICE_BYTES = 8 << 20

@@ -6,8 +6,10 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -88,6 +90,15 @@ def test_every_repeated_run_of_fifty_words_goes(spark):
     assert all(rows[i].n_deleted_words == len(docs[i].split()) - len(expected[i]) for i in rows)
 
 
+def test_shingle_sets_hold_few_texts_at_a_time():
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(120)), "text": [("x" * 999 + " ") * 500] * 120})
+    tracemalloc.start()
+    found = [i for i, _ in near_dup._sets([batch], "doc_id", "text")]
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == list(range(120)) and most < 30_000_000
+
+
 def test_near_duplicates_match_all_pairs(spark):
     rng, docs = random.Random(5), []
     for seed in range(6):
