personal_data: rule out common words early and keep texts out of the shuffle

Symptom: personal_data wrote 907 MB of shuffle for 0.51 GB of documents, and the join that counts word contexts grew 12 times for 5 times the input.
Evidence: 335 MB were contexts of common words that happen to stand near an address; 565 MB were whole texts, sent to a join with 363 documents that have disclosing terms. Each pass also searched the texts for addresses again.
Fix: One document in 16 first rules out words whose share is already too low, which more documents can only lower further. The list of documents with disclosing terms is stored before its join, so Spark sees that it is small; above Spark's broadcast limit, texts are shuffled as before. Words are read from the documents themselves.
Effect: at 0.6 GB of input CPU 1172 -> 763 s, shuffle 1.09 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 2.41 -> 3.02 GB, longest task 48 -> 25 s, peak JVM execution memory of a task 235 -> 69 MB; at 6 GB of input CPU 9607 -> 6157 s, shuffle 12.34 -> 0.62 GB, spill 4.73 -> 0.00 GB, read 24.13 -> 30.18 GB, longest task 158 -> 83 s, peak JVM execution memory of a task 805 -> 202 MB; with hot keys, at 0.6 GB of input CPU 503 -> 472 s, shuffle 0.31 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.89 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 84 -> 69 MB.

@@ -33,6 +33,8 @@ CONTEXT = 40
 CONTEXT_WORDS = 6
 # A term is disclosing from this share of its contexts on, and in this many at least.
 DISCLOSURE, LEAST_CONTEXTS = 0.5, 3
+# Common words are ruled out by one in so many documents.
+FIRST_LOOK = 16
 _TERM = r"[\p{L}\p{N}]{3,}+"
 
 
@@ -89,11 +91,23 @@ def base_spans(docs: DataFrame) -> DataFrame:
     return computed(out, "base", F.array_sort(every)).select("doc_id", "text", "base")
 
 
-def disclosing_terms(found: DataFrame) -> DataFrame:
+def _shares(docs: DataFrame, linked: DataFrame) -> DataFrame:
+    """(term, share): ``both`` of each linked term by the number of contexts in which it stands in ``docs``."""
+    words = computed(docs.select("text"), "w", F.regexp_extract_all(F.lower("text"), F.lit(_TERM), F.lit(0))).select("w")
+    near = [k for k in range(-CONTEXT_WORDS, CONTEXT_WORDS + 1) if k]
+    placed = F.transform("w", lambda x, i: F.struct(x.alias("term"), F.xxhash64(*[F.get("w", i + F.lit(k)) for k in near]).alias("context")))
+    words = words.select(F.explode(placed).alias("x")).select("x.term", "x.context")
+    spread = words.join(linked, "term").distinct().groupBy("term", "both").agg(F.count("*").alias("n"))
+    return spread.select("term", (F.col("both") / F.greatest("n", "both")).alias("share"))
+
+
+def disclosing_terms(found: DataFrame, docs: DataFrame | None = None) -> DataFrame:
     """Terms that reveal a protected entity, with ``share``, the strength of the link.
 
-    ``found`` is the output of ``base_spans``.
+    ``found`` is the output of ``base_spans``. Given the documents it was made from as well,
+    their texts are read without looking for spans again.
     """
+    docs = found if docs is None else docs
     near = found.filter(F.size("base") > 0).select("text", F.explode("base").alias("b"))
     begin = F.greatest(F.col("b.start") - CONTEXT, F.lit(0))
     before = F.substring("text", begin + 1, F.col("b.start") - begin)
@@ -104,13 +118,12 @@ def disclosing_terms(found: DataFrame) -> DataFrame:
     terms = contexts.select("entity", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("context"), F.lit(_TERM), F.lit(0)))).alias("term"))
     linked = terms.groupBy("entity", "term").agg(F.count("*").alias("both")).filter(F.col("both") >= LEAST_CONTEXTS)
     linked = materialize(linked.groupBy("term").agg(F.max("both").alias("both")), "linked")
-    # In how many contexts the term stands at all, over the whole corpus.
-    words = computed(found.select("text"), "w", F.regexp_extract_all(F.lower("text"), F.lit(_TERM), F.lit(0))).select("w")
-    near = [k for k in range(-CONTEXT_WORDS, CONTEXT_WORDS + 1) if k]
-    placed = F.transform("w", lambda x, i: F.struct(x.alias("term"), F.xxhash64(*[F.get("w", i + F.lit(k)) for k in near]).alias("context")))
-    words = words.select(F.explode(placed).alias("x")).select("x.term", "x.context")
-    spread = words.join(linked, "term").distinct().groupBy("term", "both").agg(F.count("*").alias("n"))
-    return spread.select("term", (F.col("both") / F.greatest("n", "both")).alias("share")).filter(F.col("share") >= DISCLOSURE)
+    # More documents can only lower a share. Most linked terms are common words, which a few documents
+    # rule out for good, so that their contexts need not be listed over the whole corpus.
+    few = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(FIRST_LOOK)) == 0)
+    common = _shares(few, linked).filter(F.col("share") < DISCLOSURE)
+    rare = materialize(linked.join(common, "term", "left_anti"), "rare")
+    return _shares(docs, rare).filter(F.col("share") >= DISCLOSURE)
 
 
 def find(docs: DataFrame) -> DataFrame:
@@ -119,12 +132,13 @@ def find(docs: DataFrame) -> DataFrame:
     Null texts are empty. Terms that lie within a pattern's match are listed as well.
     """
     found = base_spans(docs)
-    risky = materialize(disclosing_terms(found), "risky")
+    risky = materialize(disclosing_terms(found, docs), "risky")
     if risky.isEmpty():
         return found.withColumn("terms", F.array().cast("array<struct<start:int,length:int>>"))
     pattern = F.lit(_TERM)
-    words = found.select("doc_id", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), pattern, F.lit(0)))).alias("term"))
-    hits = words.join(risky, "term").groupBy("doc_id").agg(F.collect_set("term").alias("risky"))
+    words = docs.select("doc_id", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), pattern, F.lit(0)))).alias("term"))
+    # Stored, so that its size is known before the join: while few documents have such terms, no text is shuffled.
+    hits = materialize(words.join(risky, "term").groupBy("doc_id").agg(F.collect_set("term").alias("risky")), "hits")
     joined = found.join(hits, "doc_id", "left")
     # Places of the terms: the text is cut at every word, and only risky words are kept.
     values, gaps = F.regexp_extract_all("text", pattern, F.lit(0)), F.split("text", _TERM, -1)

@@ -209,6 +209,26 @@ def test_copies_do_not_hide_disclosing_terms(spark):
     assert "zorvan" in found and not found & {"ask", "now"}
 
 
+def test_common_words_are_ruled_out_before_the_whole_corpus_is_read(spark, monkeypatch):
+    # An invented person and address.
+    texts = [f"{words(9, i)} ask Zorvan at z@mail.example now {words(9, 50 + i)}" for i in range(5)]
+    found = pii.base_spans(frame(spark, texts + [f"{words(9, 90 + i)} ask them at once now" for i in range(400)]))
+    asked, shares = [], pii._shares
+    monkeypatch.setattr(pii, "_shares", lambda docs, linked: asked.append({r.term for r in linked.collect()}) or shares(docs, linked))
+    assert [tuple(r) for r in pii.disclosing_terms(found).collect()] == [("zorvan", 1.0)]
+    assert asked[0] >= {"ask", "now", "zorvan"} and asked[1] == {"zorvan"}
+
+
+def test_texts_are_not_shuffled_to_place_disclosing_terms(spark):
+    # An invented person and address. Ids may repeat or be missing.
+    texts = [f"{words(9, i)} ask Zorvan at z@mail.example now {words(9, 50 + i)}" for i in range(5)]
+    rows = [*enumerate(texts), (4, "zorvan"), (4, "zorvan"), (4, "nobody"), (None, "Zorvan"), (5, None), (5, "Zorvan, zorvan"), (6, "")]
+    found = pii.find(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+    got = sorted((r.doc_id or -1, r.text, [t.start for t in r.terms if r.text[t.start :][: t.length].lower() == "zorvan"]) for r in found.collect() if len(r.text) < 20)
+    assert got == [(-1, "Zorvan", []), (4, "nobody", []), (4, "zorvan", [0]), (4, "zorvan", [0]), (5, "", []), (5, "Zorvan, zorvan", [0, 8]), (6, "", [])]
+
+
 def test_toxicity_is_learned_beyond_seen_endings(spark):
     # "grub" with any ending stands for an insult.
     texts = [words(30, i) + (f" you grub{words(1, 900 + i).lower()}" if i % 3 == 0 else "") for i in range(240)]
