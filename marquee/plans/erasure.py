@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,14 +22,18 @@ _IDS = "coalesce(try_variant_get(v, '$', 'array<struct<id: string>>'), array(try
 _ITEMS = "coalesce(try_variant_get(_v, '$', 'array<variant>'), array(_v))"
 
 
-def _digest(cell: str) -> Column:
+def _digest(cell: str | Column) -> Column:
     return F.unhex(F.sha2(cell, 256))
 
 
-def people_in(rows: DataFrame, cell: str) -> DataFrame:
-    """(cell digest, person_id): the people that each JSON cell names, once per cell."""
+def people_in(rows: DataFrame, cell: str, key: Column | None = None) -> DataFrame:
+    """(_cell, person_id): the people that each JSON cell names, once per cell.
+
+    ``_cell`` is the cell's digest, or ``key`` of its row.
+    """
+    key = _digest(cell) if key is None else key
     # Generated columns are worked out once per cell, not once per person.
-    parsed = rows.select(F.explode(F.array(F.struct(_digest(cell).alias("_cell"), as_variant(F.col(cell)).alias("v")))).alias("c")).select("c._cell", "c.v")
+    parsed = rows.select(F.explode(F.array(F.struct(key.alias("_cell"), as_variant(F.col(cell)).alias("v")))).alias("c")).select("c._cell", "c.v")
     return parsed.select("_cell", F.explode(F.array_distinct(F.expr(_IDS))).alias("id")).select("_cell", F.col("id").try_cast(_NUMBER).alias("person_id"))
 
 
@@ -40,16 +46,20 @@ def without_people(credits: DataFrame, people: DataFrame) -> DataFrame:
     nothing.
     """
     asked = people.select(F.col("person_id").cast(_NUMBER)).distinct()
-    out = credits
+    both = _digest(F.concat_ws(",", *[F.coalesce(F.sha2(cell, 256), F.lit("")) for cell in CELLS]))
+    named = [people_in(credits, cell, both).withColumn("_in", F.lit(cell)) for cell in CELLS]
+    gone = [F.collect_set(F.when(F.col("_in") == cell, F.col("person_id"))).alias(f"_gone_{cell}") for cell in CELLS]
+    found = reduce(DataFrame.union, named).join(asked, "person_id").groupBy("_cell").agg(*gone)
+    # A hash join holds the short lists of ids. A sort would hold or spill all the long texts.
+    out = credits.withColumn("_cell", both).join(found.hint("shuffle_hash"), "_cell", "left")
     for cell in CELLS:
-        found = people_in(credits, cell).join(asked, "person_id").groupBy("_cell").agg(F.collect_set("person_id").alias("_gone"))
         # Parsed after the join, so that only the text is shuffled.
-        rows = out.withColumn("_cell", _digest(cell)).join(found, "_cell", "left").select("*", F.explode(F.array(as_variant(F.col(cell)))).alias("_v"))
-        left = F.to_json(F.expr(f"filter({_ITEMS}, e -> not coalesce(array_contains(_gone, {_ID}), false))"))
+        out = out.select("*", F.explode(F.array(as_variant(F.col(cell)))).alias("_v"))
+        left = F.to_json(F.expr(f"filter({_ITEMS}, e -> not coalesce(array_contains(_gone_{cell}, {_ID}), false))"))
         searched = F.col("_v").isNotNull() & F.col(cell).rlike(r"^\s*[\[{]")
-        kept = F.when(searched, F.when(F.col("_gone").isNull(), F.col(cell)).otherwise(left))
-        out = rows.withColumn(cell, kept).select(*credits.columns)
-    return out
+        kept = F.when(searched, F.when(F.size(f"_gone_{cell}") > 0, left).otherwise(F.col(cell)))
+        out = out.withColumn(cell, kept).drop("_v")
+    return out.select(*credits.columns)
 
 
 def erase(spark: SparkSession, bronze_root: str, people: DataFrame, out: str) -> DataFrame:

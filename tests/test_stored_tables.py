@@ -151,3 +151,15 @@ def test_people_are_erased_from_json(spark):
     assert got[len(cells) : len(texts) // 2] == [*exact, *[None] * len(broken)]
     assert got[: len(texts) // 2] == got[len(texts) // 2 :]
     assert sorted(map(str, without_people(once, people).collect())) == sorted(map(str, once.collect()))
+
+
+def test_long_cells_are_joined_once_and_not_sorted(spark):
+    # Made-up cells. A person may be in one cell of a row only, and either cell may be missing.
+    named, spaced = '[{"id": 50}]', '[ {"id": 5} ]'
+    cells = [(named, spaced), (spaced, named), (named, None), (None, named), (named, named), (None, None), (named, spaced)]
+    df = spark.createDataFrame([(i, "t", *c, None) for i, c in enumerate(cells)], BRONZE_CREDITS_SCHEMA)
+    out = without_people(df, spark.createDataFrame([(50,), (None,)], "person_id long"))
+    want = [tuple("[]" if c == named else c for c in pair) for pair in cells]
+    assert [(r["cast"], r["crew"]) for r in out.orderBy("movie_id").collect()] == want
+    plan = out._jdf.queryExecution().sparkPlan().toString()
+    assert "ShuffledHashJoin [_cell" in plan and "SortMergeJoin [_cell" not in plan
