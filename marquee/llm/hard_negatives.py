@@ -18,6 +18,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,8 +37,8 @@ LEAST, MOST = -(2**62), 2**62
 def _matrix(column, width: int) -> np.ndarray:
     """Vectors as rows; shorter ones are filled up with zeros."""
     out = np.zeros((len(column), width))
-    for row, values in zip(out, column.to_pylist(), strict=True):
-        row[: len(values)] = values
+    lengths = pc.list_value_length(column).to_numpy(zero_copy_only=False) if len(column) else np.empty(0)
+    out[np.arange(width) < lengths[:, None]] = pc.list_flatten(column)
     return out
 
 

@@ -6,8 +6,10 @@ All vectors, chat turns and texts are made up for these tests.
 import hashlib
 import math
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from marquee.llm import hard_negatives, prefix_trie, substring_dedup
@@ -44,6 +46,18 @@ def test_hard_negatives_equal_a_full_search(spark, monkeypatch):
     assert hard_negatives.mine(df.limit(0), df.limit(0)).collect() == []
 
 
+def test_vectors_are_read_without_an_object_for_each_component():
+    rows = [[float(i + j) for j in range(64 - i % 3)] for i in range(2000)] + [[]]
+    column = pa.chunked_array([pa.array(rows[:700]), pa.array(rows[600:])[100:]])
+    tracemalloc.start()
+    got = hard_negatives._matrix(column, 64)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [list(r) for r in got] == [r + [0.0] * (64 - len(r)) for r in rows]
+    assert most < 2 * got.nbytes
+    assert hard_negatives._matrix(column[:0], 64).shape == (0, 64)
+
+
 def test_trie_counts_shared_prefixes(spark):
     rows = [
         (1, 0, "user", "hi"), (1, 1, "assistant", "ho"),
